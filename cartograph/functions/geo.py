@@ -55,7 +55,8 @@ def with_cell(df: DataFrame, lat: str, lng: str, out: str, level: int = DEFAULT_
 
     Each intermediate value is its own projection, so Catalyst evaluates it once
     (it does not inline expensive expressions that are used more than once) and
-    the Hilbert walk is unrolled into `level` cheap, code-generated steps.
+    the Hilbert walk is one `aggregate` over the levels that reads only the
+    already computed i and j columns.
     """
     tmp = f"__cell_{out}_"
     names = []
@@ -91,17 +92,20 @@ def with_cell(df: DataFrame, lat: str, lng: str, out: str, level: int = DEFAULT_
     df = put(df, "j", F.shiftright(_leaf(_st(c("v"))), MAX_LEVEL - level))
     ij_to_pos = F.array(*[F.lit(n) for n in IJ_TO_POS])
     pos_to_orient = F.array(*[F.lit(n) for n in POS_TO_ORIENTATION])
-    df = put(df, "p0", face.cast("bigint"))
-    df = put(df, "o0", face.bitwiseAND(F.lit(1)).cast("int"))
-    for k in range(1, level + 1):
-        shift = level - k
-        ib = F.shiftright(c("i"), shift).bitwiseAND(F.lit(1)).cast("int")
-        jb = F.shiftright(c("j"), shift).bitwiseAND(F.lit(1)).cast("int")
-        df = put(df, f"d{k}", F.get(ij_to_pos, c(f"o{k - 1}") * 4 + ib * 2 + jb))
-        df = put(df, f"p{k}", c(f"p{k - 1}") * 4 + c(f"d{k}"))
-        df = put(df, f"o{k}", c(f"o{k - 1}").bitwiseXOR(F.get(pos_to_orient, c(f"d{k}"))))
+    ci, cj = c("i"), c("j")
+
+    def step(acc: Column, k: Column) -> Column:
+        shift = F.lit(level) - k
+        ib = F.call_function("shiftright", ci, shift).bitwiseAND(F.lit(1)).cast("int")
+        jb = F.call_function("shiftright", cj, shift).bitwiseAND(F.lit(1)).cast("int")
+        d = F.get(ij_to_pos, acc["o"] * 4 + ib * 2 + jb)
+        return F.struct((acc["p"] * 4 + d).alias("p"), acc["o"].bitwiseXOR(F.get(pos_to_orient, d)).alias("o"))
+
+    start = F.struct(face.cast("bigint").alias("p"), face.bitwiseAND(F.lit(1)).cast("int").alias("o"))
+    walk = F.aggregate(F.sequence(F.lit(1), F.lit(level)), start, step) if level > 0 else start
+    df = put(df, "p", walk["p"])
     # Shifts wrap instead of overflowing: faces 4 and 5 set the sign bit.
-    cid = F.shiftleft(F.shiftleft(c(f"p{level}"), 1).bitwiseOR(F.lit(1)), 60 - 2 * level)
+    cid = F.shiftleft(F.shiftleft(c("p"), 1).bitwiseOR(F.lit(1)), 60 - 2 * level)
     token = F.regexp_replace(F.lower(F.lpad(F.hex(cid), 16, "0")), "0+$", "")
     df = df.withColumn(out, F.when(F.col(lat).isNotNull() & F.col(lng).isNotNull(), token))
     return df.drop(*names)

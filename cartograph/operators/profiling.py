@@ -101,9 +101,9 @@ def value_counts(df: DataFrame, dataset: str) -> DataFrame:
         F.when(is_long, F.concat(F.lit(DIGEST_MARK), F.md5(F.lower(v)))).alias("lower_key"),
         F.when(is_long, geo.location_match(v)).alias("loc_text"),
     )
-    return keyed.groupBy("ordinal", "value", "digest").agg(
-        F.any_value("lower_key").alias("lower_key"),
-        F.any_value("loc_text").alias("loc_text"),
+    # lower_key and loc_text are functions of the value, so grouping by them adds no groups
+    # and keeps the aggregate a hash aggregate (string buffers would force a sort).
+    return keyed.groupBy("ordinal", "value", "digest", "lower_key", "loc_text").agg(
         F.count(F.lit(1)).alias("n"),
     ).select(F.lit(dataset).alias("dataset"), "ordinal", "value", "digest", "lower_key", "loc_text", "n")
 
@@ -375,7 +375,8 @@ def profile_tables(
         dprof = with_cardinality(dprof, categorical_threshold).select(*PROFILE_COLUMNS)
         profile = original.unionByName(dprof)
         all_counts = plain_counts.unionByName(dcounts)
-    return CollectionProfile(profile=profile.select(*PROFILE_COLUMNS), value_counts=all_counts, derived=derived)
+    # Cached so later plans read the counts as a leaf instead of re-deriving them.
+    return CollectionProfile(profile=profile.select(*PROFILE_COLUMNS).persist(), value_counts=all_counts.persist(), derived=derived)
 
 
 def normalized_table(df: DataFrame, derived: list[Derived], patterns: tuple[str, ...] = dates.DATE_PATTERNS) -> DataFrame:
