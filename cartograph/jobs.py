@@ -328,3 +328,91 @@ def _union(parts, spark, schema):
         out = out.unionByName(p)
     return out
 
+
+
+# Sources, SQL and edits ---------------------------------------------------------------
+
+
+def list_collection(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.sources.files import list_collection as listed
+
+    return listed(read_tables(spark, root, ["file_listing"])["file_listing"])
+
+
+def incremental_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing, which datasets to profile again, keep or drop; the latest listing is stored as manifest."""
+    from cartograph.sources.files import refresh_actions
+
+    listing = read_tables(spark, root, ["file_listing"])["file_listing"]
+    actions = refresh_actions(listing)
+    store = Store(spark, scratch_root(spark, "manifest"))
+    latest = listing.agg(F.max("listed_at").alias("listed_at"))
+    listing.join(F.broadcast(latest), "listed_at").write.mode("overwrite").parquet(store.path("manifest"))
+    return actions
+
+
+def _sql_tables(spark: SparkSession, root: str, names) -> dict:
+    return read_tables(spark, root, names)
+
+
+def run_sql(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.plans import sql
+
+    return sql.run_sql(spark, _sql_tables(spark, root, COLLECTION + ("posts",)), sql.DESTINATION_ACTIVITY)
+
+
+def sql_filter_project(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.plans import sql
+
+    return sql.run_sql(spark, _sql_tables(spark, root, ["permits"]), sql.PERMITS_ISSUED_ABOVE_100K)
+
+
+def sql_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.plans import sql
+
+    return sql.run_sql(spark, _sql_tables(spark, root, ["web_sessions"]), sql.SESSIONS_PER_DEVICE)
+
+
+def sql_join(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.plans import sql
+
+    return sql.run_sql(spark, _sql_tables(spark, root, ["inspections", "permits"]), sql.INSPECTIONS_WITH_PERMITS)
+
+
+def sql_sort_limit(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.plans import sql
+
+    return sql.run_sql(spark, _sql_tables(spark, root, ["permits"]), sql.TOP_20_PERMITS_BY_COST)
+
+
+def sql_set_ops(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.plans import sql
+
+    return sql.run_sql(spark, _sql_tables(spark, root, ["inspections", "permits"]), sql.CITED_PERMIT_NUMBERS)
+
+
+def sql_scalar_functions(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.plans import sql
+
+    return sql.run_sql(spark, _sql_tables(spark, root, ["members"]), sql.MEMBER_SCALAR_FUNCTIONS)
+
+
+def result_export(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.export import export_json_lines
+
+    return export_json_lines(sql_sort_limit(spark, root), ["rank"])
+
+
+def edit_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Merge analysts' edits into the stored profile and store the merged profile."""
+    from cartograph.operators.overrides import merge_edits
+
+    store = Store(spark, scratch_root(spark, "edited-profile"))
+    pc = C.profile(read_tables(spark, root))
+    store.save_profiles(pc.profile)
+    notes = read_tables(spark, root, ["column_notes"])["column_notes"]
+    merged = merge_edits(store.load_profiles(), notes)
+    store.save_partitioned("edited_profiles", merged)
+    return spark.read.parquet(store.path("edited_profiles")).select(
+        "dataset", "column_name", "semantic_type", "is_categorical", "is_id", "is_label", "note", "edited"
+    )
