@@ -416,3 +416,64 @@ def edit_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(store.path("edited_profiles")).select(
         "dataset", "column_name", "semantic_type", "is_categorical", "is_id", "is_label", "note", "edited"
     )
+
+
+# Trends over stored posts --------------------------------------------------------------
+
+TREND_KEYWORDS = ("lolo", "urzem")
+
+
+def _posts(spark: SparkSession, root: str) -> DataFrame:
+    return read_tables(spark, root, ["posts"])["posts"]
+
+
+def extract_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.streaming import trends as W
+
+    return W.mentions(_posts(spark, root))
+
+
+def _counts(spark: SparkSession, root: str, length: int) -> DataFrame:
+    from cartograph.streaming import trends as W
+
+    return W.window_counts(W.on_time_panes(_posts(spark, root)), length)
+
+
+def tag_counts_10s(spark: SparkSession, root: str) -> DataFrame:
+    return _counts(spark, root, 10).select("window_start", "window_end", "tag", "mentions")
+
+
+def tag_counts_60s(spark: SparkSession, root: str) -> DataFrame:
+    return _counts(spark, root, 60).select("window_start", "window_end", "tag", "mentions")
+
+
+def distinct_tags(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.streaming import trends as W
+
+    panes = W.on_time_panes(_posts(spark, root)).persist()
+    counts = W.window_counts(panes, 10).unionByName(W.window_counts(panes, 60))
+    return W.distinct_tags(counts)
+
+
+def top_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill over all stored posts (no post is late): top ten tags per 60-second window."""
+    from cartograph.streaming import trends as W
+
+    return W.trending(_posts(spark, root), lengths=(60,), drop_late=False).select(*W.RANKED_COLUMNS)
+
+
+def late_post_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Posts the trend ranking drops for lateness, stored apart from the trends."""
+    from cartograph.streaming import trends as W
+
+    out = scratch_root(spark, "quarantine")
+    W.quarantine(W.late_flags(_posts(spark, root))).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def filtered_trending_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten tags per 10-second window among posts that mention one of the keywords."""
+    from cartograph.streaming import trends as W
+
+    kept = W.keyword_filter(_posts(spark, root), TREND_KEYWORDS)
+    return W.trending(kept, lengths=(10,)).select(*W.RANKED_COLUMNS)
