@@ -285,3 +285,16 @@ def latest_ranking(trends: DataFrame) -> DataFrame:
     """Rows of the most recent window_end present, ordered by rank."""
     last = trends.agg(F.max("window_end").alias("window_end"))
     return trends.join(F.broadcast(last), "window_end").select(*RANKED_COLUMNS).orderBy("rank")
+
+
+POST_COLUMNS = ["post_id", "created_at", "received_at", "author", "text"]
+
+
+def filtered_posts(stream: DataFrame, keywords: Iterable[str]) -> DataFrame:
+    """The post stream reduced to posts that mention a keyword (all posts for no keywords)."""
+    return keyword_filter(stream, keywords).select(*POST_COLUMNS)
+
+
+def write_stream(df: DataFrame, path: str, checkpoint: str):
+    """Append a stream to Parquet files with a checkpoint, reading all input available now."""
+    return df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
