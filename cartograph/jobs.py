@@ -477,3 +477,219 @@ def filtered_trending_tags(spark: SparkSession, root: str) -> DataFrame:
 
     kept = W.keyword_filter(_posts(spark, root), TREND_KEYWORDS)
     return W.trending(kept, lengths=(10,)).select(*W.RANKED_COLUMNS)
+
+
+# Feature preparation and models ---------------------------------------------------------
+
+MEMBER_IDS = {"members": "member_id", "web_sessions": "user_id"}
+LABEL = "country_destination"
+INDEXED = ["gender", "signup_method", "language", "affiliate_channel", "affiliate_provider",
+           "first_affiliate_tracked", "signup_app", "first_device_type", "first_browser"]
+
+
+def _members(spark: SparkSession, root: str) -> DataFrame:
+    return read_tables(spark, root, ["members"])["members"]
+
+
+def _training(spark: SparkSession, root: str) -> dict:
+    return read_tables(spark, root, TRAINING_TABLES)
+
+
+def column_roles(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.features import column_roles as roles
+
+    return roles(_stats(spark, root, TRAINING_TABLES), MEMBER_IDS, LABEL)
+
+
+def aggregate_features(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.features import aggregate_features as agg
+
+    return agg(_training(spark, root)["web_sessions"], "user_id", ["secs_elapsed"])
+
+
+def join_features(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators import features as FT
+
+    t = _training(spark, root)
+    return FT.join_features(t["members"], "member_id", FT.aggregate_features(t["web_sessions"], "user_id", ["secs_elapsed"]), "user_id", "web_sessions_")
+
+
+def drop_null_rows(spark: SparkSession, root: str) -> DataFrame:
+    return join_features(spark, root).na.drop("any")
+
+
+def impute_nulls(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.features import impute
+
+    text = ["date_account_created", "date_first_booking", "first_affiliate_tracked"]
+    out = impute(_members(spark, root), ["age"], text)
+    return out.select("member_id", "date_account_created", "date_first_booking", "age", "first_affiliate_tracked", "country_destination")
+
+
+def index_strings(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.features import index_strings as idx
+
+    _, out = idx(_members(spark, root), INDEXED)
+    return out.select("member_id", *[f"{c}_index" for c in INDEXED])
+
+
+def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.features import index_strings as idx
+    from cartograph.operators.features import one_hot
+
+    model, indexed = idx(_members(spark, root), INDEXED)
+    sizes = [len(labels) for labels in model.labelsArray]
+    encoded = one_hot(indexed, [f"{c}_index" for c in INDEXED], sizes)
+    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_index_onehot").alias("onehot")) for c in INDEXED]))
+    return encoded.select("member_id", rows.alias("r")).select("member_id", "r.column_name", "r.onehot")
+
+
+def binarize_categorical(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.features import binarize
+
+    return binarize(_members(spark, root), "member_id", "first_device_type", 20)
+
+
+def date_features(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.features import calendar_features
+
+    return calendar_features(_members(spark, root), "member_id", "date_account_created")
+
+
+def scale_features(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.features import standardize
+
+    return standardize(_members(spark, root), "member_id", ["age", "signup_flow"])
+
+
+def assemble_features(spark: SparkSession, root: str) -> DataFrame:
+    """Members with an age: [age, signup_flow, one-hot signup_method, one-hot signup_app]; id and label left out."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    from cartograph.operators.features import index_strings as idx
+    from cartograph.operators.features import one_hot
+
+    rows = _members(spark, root).where(F.col("age").isNotNull())
+    model, indexed = idx(rows, ["signup_method", "signup_app"], handle_invalid="error")
+    encoded = one_hot(indexed, ["signup_method_index", "signup_app_index"], [len(x) for x in model.labelsArray])
+    assembled = VectorAssembler(
+        inputCols=["age", "signup_flow", "signup_method_index_vec", "signup_app_index_vec"], outputCol="features"
+    )
+    from pyspark.ml.feature import OneHotEncoder
+
+    enc = OneHotEncoder(inputCols=["signup_method_index", "signup_app_index"], outputCols=["signup_method_index_vec", "signup_app_index_vec"], dropLast=True)
+    vectors = enc.fit(indexed).transform(indexed)
+    out = assembled.transform(vectors.withColumn("signup_flow", F.col("signup_flow").cast("double")))
+    del encoded
+    return out.select("member_id", vector_to_array("features").alias("features"), F.col(LABEL).alias("label"))
+
+
+def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.features import split_column
+
+    return _members(spark, root).select("member_id", split_column(F.col("member_id")).alias("split"))
+
+
+def index_vector_features(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.features import slot_cardinality
+
+    return slot_cardinality(assemble_features(spark, root), "features")
+
+
+def problem_type(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.models import problem_type as kind
+
+    stats = _stats(spark, root, ["members"]).where(F.col("column_name").isin(LABEL, "age", "signup_flow", "gender"))
+    return stats.select(F.col("column_name").alias("label"), kind(F.col("distinct_count"), F.col("row_count")).alias("problem_type"))
+
+
+def _prepared(spark: SparkSession, root: str, booked: bool = False):
+    from cartograph.operators.models import Prepared, prepare_members
+
+    t = _training(spark, root)
+    p = prepare_members(t["members"], t["web_sessions"], reveals_label=booked)
+    if booked:
+        table = p.table.withColumn("booked", (F.col(LABEL) != "none").cast("int").cast("string"))
+        p = Prepared(table, p.id_column, "booked", p.numeric, p.categorical)
+    return p
+
+
+def decision_tree(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.models import predict_labels
+
+    return predict_labels(_prepared(spark, root), "decision_tree").select("member_id", "prediction")
+
+
+def random_forest(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.models import predict_labels
+
+    return predict_labels(_prepared(spark, root), "random_forest").select("member_id", "prediction")
+
+
+def mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.models import predict_labels
+
+    return predict_labels(_prepared(spark, root), "mlp").select("member_id", "prediction")
+
+
+def linear_model(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.models import binary_predictions
+
+    return binary_predictions(_prepared(spark, root, booked=True), "logistic_regression").select("member_id", "probability", "prediction")
+
+
+def gbt_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.models import binary_predictions
+
+    return binary_predictions(_prepared(spark, root, booked=True), "gbt").select("member_id", "prediction")
+
+
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.models import compare
+
+    return compare(_prepared(spark, root))
+
+
+def ensemble_predict(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.models import ensemble
+
+    return ensemble(_prepared(spark, root))
+
+
+def gbt_regression(spark: SparkSession, root: str) -> DataFrame:
+    from cartograph.operators.models import fee_regression
+
+    return fee_regression(read_tables(spark, root, ["permits"])["permits"])
+
+
+def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and label-weighted precision, recall and F1 of a stand-in rule against the destinations."""
+    from cartograph.operators.evaluation import classification_metrics
+
+    m = _members(spark, root)
+    preds = m.select(F.when(F.col("signup_method") == "facebook", "US").otherwise("none").alias("prediction"), F.col(LABEL).alias("truth"))
+    return classification_metrics(preds)
+
+
+def ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Hit rate and reciprocal rank at k = 1, 2, 3 of a language-based ranking of destinations."""
+    from cartograph.operators.evaluation import top_k_metrics
+
+    by_language = {"fr": "FR", "it": "IT", "es": "ES", "de": "DE", "nl": "NL", "pt": "PT"}
+    lang = F.col("language")
+    ranked = F.when(lang.isin(*by_language), F.array(F.element_at(F.create_map(*[x for kv in by_language.items() for x in map(F.lit, kv)]), lang), F.lit("none"), F.lit("US"))).otherwise(
+        F.array(F.lit("none"), F.lit("US"), F.lit("other"))
+    )
+    return top_k_metrics(_members(spark, root).select(ranked.alias("ranking"), F.col(LABEL).alias("truth")), [1, 2, 3])
+
+
+def decode_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Indexes of each member's own label, decoded back to label text."""
+    from pyspark.ml.feature import IndexToString
+
+    from cartograph.operators.features import index_strings as idx
+
+    model, indexed = idx(_members(spark, root), [LABEL], handle_invalid="error")
+    decoded = IndexToString(inputCol=f"{LABEL}_index", outputCol="label", labels=model.labelsArray[0]).transform(indexed)
+    return decoded.select("member_id", F.col(f"{LABEL}_index").alias("label_index"), "label")
