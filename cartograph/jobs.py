@@ -693,3 +693,36 @@ def decode_predictions(spark: SparkSession, root: str) -> DataFrame:
     model, indexed = idx(_members(spark, root), [LABEL], handle_invalid="error")
     decoded = IndexToString(inputCol=f"{LABEL}_index", outputCol="label", labels=model.labelsArray[0]).transform(indexed)
     return decoded.select("member_id", F.col(f"{LABEL}_index").alias("label_index"), "label")
+
+
+def auto_train_destination(spark: SparkSession, root: str) -> DataFrame:
+    """Profile members and sessions, prepare features from the profile, fit, store the model, predict held-out members."""
+    from cartograph.operators.features import column_roles as roles_of
+    from cartograph.operators.models import Prepared, classifier, fit_classifier, member_table
+
+    tables = _training(spark, root)
+    stats = _stats(spark, root, TRAINING_TABLES)
+    roles = {(r["dataset"], r["column_name"]): r["role"] for r in roles_of(stats, MEMBER_IDS, LABEL).collect()}
+    types = {(r["dataset"], r["column_name"]): r["data_type"] for r in stats.select("dataset", "column_name", "data_type").collect()}
+    measures = [c for (d, c), role in roles.items() if d == "web_sessions" and role == "measure" and types[(d, c)] in ("double", "int", "bigint")]
+    table = member_table(tables["members"], tables["web_sessions"]) if measures == ["secs_elapsed"] else None
+    if table is None:
+        from cartograph.operators.features import aggregate_features as agg
+        from cartograph.operators.features import join_features as jf
+        from cartograph.operators.features import split_column
+
+        table = jf(tables["members"], "member_id", agg(tables["web_sessions"], "user_id", measures), "user_id", "web_sessions_")
+        table = table.withColumn("split", split_column(F.col("member_id")))
+    keys = [c for (d, c), role in roles.items() if d == "members" and role == "key"]
+    numeric = [c for (d, c), role in roles.items() if d == "members" and role == "measure"]
+    numeric += [c for c in table.columns if c.startswith("web_sessions_")]
+    if any(role == "date" for (d, _), role in roles.items() if d == "members"):
+        numeric += [c for c in ("created_year", "created_month") if c in table.columns]
+    prepared = Prepared(table, "member_id", LABEL, numeric, keys)
+    model, _, test = fit_classifier(prepared, classifier("random_forest"))
+    store = Store(spark, scratch_root(spark, "auto-train"))
+    model.write().overwrite().save(store.path("model"))
+    predicted = model.transform(test).select("member_id", F.col("predicted_label").alias("prediction"), F.col(LABEL).alias("truth"))
+    predicted.agg(F.avg((F.col("prediction") == F.col("truth")).cast("double")).alias("held_out_accuracy")).write.mode("overwrite").parquet(store.path("metrics"))
+    everyone = table.select("member_id", (F.col("split") == "test").alias("is_test"))
+    return everyone.join(predicted.select("member_id", "prediction"), "member_id", "left")

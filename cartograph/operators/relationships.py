@@ -69,15 +69,23 @@ def join_candidates(profile: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def column_overlap(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """Overlap coefficient for every same-kind candidate pair of different datasets, dataset1 < dataset2."""
+def candidate_pairs(candidates: DataFrame) -> DataFrame:
+    """Same-kind candidate pairs of different datasets (dataset1 < dataset2) with both set sizes.
+
+    An equi-join of the candidate list (one row per column) on kind.
+    """
     a = candidates.select(
         F.col("dataset").alias("dataset1"), F.col("column_name").alias("col1"), "kind", F.col("n_values").alias("size1")
     )
     b = candidates.select(
         F.col("dataset").alias("dataset2"), F.col("column_name").alias("col2"), "kind", F.col("n_values").alias("size2")
     )
-    pairs = a.join(b, "kind").where(F.col("dataset1") < F.col("dataset2"))
+    return a.join(b, "kind").where(F.col("dataset1") < F.col("dataset2"))
+
+
+def column_overlap(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """Overlap coefficient for every same-kind candidate pair of different datasets, dataset1 < dataset2."""
+    pairs = candidate_pairs(candidates)
     left = sets.select(F.col("dataset").alias("dataset1"), F.col("column_name").alias("col1"), "kind", "value")
     right = sets.select(F.col("dataset").alias("dataset2"), F.col("column_name").alias("col2"), "kind", "value")
     shared = (
