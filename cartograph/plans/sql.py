@@ -101,3 +101,37 @@ def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], text: str, arg
     """Run caller SQL against the collection; the result is a lazy DataFrame."""
     register(tables)
     return spark.sql(text, args=args) if args else spark.sql(text)
+
+
+# The same queries in DuckDB's dialect, as independent references for tests.
+SESSIONS_PER_DEVICE_DUCKDB = SESSIONS_PER_DEVICE.replace("`rows`", '"rows"')
+
+MEMBER_SCALAR_FUNCTIONS_DUCKDB = """
+SELECT member_id,
+       CAST(try_strptime(substr(CAST(timestamp_first_active AS VARCHAR), 1, 8), '%Y%m%d') AS DATE) AS first_active_day,
+       CAST(substr(CAST(timestamp_first_active AS VARCHAR), 9, 2) AS INTEGER) AS first_active_hour,
+       upper(language) AS lang_upper,
+       CASE WHEN age >= 15 AND age <= 100 THEN CAST(floor(age / 10) * 10 AS INTEGER) END AS age_band,
+       CAST(length(first_browser) AS INTEGER) AS browser_len,
+       date_first_booking IS NOT NULL AS booked
+FROM members
+"""
+
+# Sessions aggregated per user, as in the feature preparation.
+SESSIONS_PER_USER = """
+SELECT user_id, CAST(count(*) AS BIGINT) AS rows,
+       avg(secs_elapsed) AS avg_secs_elapsed, sum(secs_elapsed) AS sum_secs_elapsed,
+       min(secs_elapsed) AS min_secs_elapsed, max(secs_elapsed) AS max_secs_elapsed
+FROM web_sessions WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+# Datasets of the latest folder listing that hold at least one data file.
+LATEST_LISTING = """
+SELECT dataset, CAST(count(*) AS BIGINT) AS files, CAST(sum(size) AS BIGINT) AS bytes, max(modified) AS modified
+FROM (SELECT DISTINCT * FROM file_listing) f
+WHERE listed_at = (SELECT max(listed_at) FROM file_listing)
+  AND regexp_extract(path, '([^/]*)$', 1) <> ''
+  AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '_')
+  AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '.')
+GROUP BY dataset
+"""

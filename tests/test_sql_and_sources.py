@@ -42,3 +42,18 @@ def test_listing(spark, sf001):
     assert {r["action"] for r in actions} <= {"profile", "keep", "drop"}
     forced = refresh_actions(listing, force=True).collect()
     assert all(r["action"] in ("profile", "drop") for r in forced)
+
+
+def test_duckdb_references(spark, sf001):
+    from cartograph.operators.features import aggregate_features
+    from cartograph.sources.tables import read_table
+
+    ours = sql.run_sql(spark, read_tables(spark, sf001, ["members"]), sql.MEMBER_SCALAR_FUNCTIONS).collect()
+    theirs = _duck(sf001, ["members"]).execute(sql.MEMBER_SCALAR_FUNCTIONS_DUCKDB).fetchall()
+    assert _norm([tuple(r) for r in ours]) == _norm(theirs)
+    ours = aggregate_features(read_table(spark, sf001, "web_sessions"), "user_id", ["secs_elapsed"]).collect()
+    theirs = _duck(sf001, ["web_sessions"]).execute(sql.SESSIONS_PER_USER).fetchall()
+    assert _norm([tuple(r) for r in ours]) == _norm(theirs)
+    ours = sql.run_sql(spark, read_tables(spark, sf001, ["permits"]), sql.TOP_20_PERMITS_BY_COST).collect()
+    theirs = _duck(sf001, ["permits"]).execute(sql.TOP_20_PERMITS_BY_COST).fetchall()
+    assert [tuple(r) for r in ours] == sorted(theirs)
