@@ -15,7 +15,8 @@ from cartograph.operators import profiling as P
 from cartograph.operators import relationships as R
 from cartograph.operators import sketches as S
 from cartograph.plans import collection as C
-from cartograph.sources.store import Store, scratch_root
+from cartograph.session import scratch_folder
+from cartograph.sources.store import Store
 from cartograph.sources.tables import COLLECTION, read_tables
 
 NULL_PROFILE_TABLES = COLLECTION + ("posts", "file_listing", "column_notes")
@@ -65,7 +66,7 @@ def ml_column_map(spark: SparkSession, root: str) -> DataFrame:
         (F.lit(1.0) - F.col("distinct_ratio")).alias("categorical_score"),
         (F.col("null_count") > 0).alias("has_nulls"),
     )
-    store = Store(spark, scratch_root(spark, "column-map"))
+    store = Store(spark, scratch_folder(spark, "column-map"))
     store.save_partitioned("column_map", out)
     return spark.read.parquet(store.path("column_map")).select("dataset", "column_name", "data_type", "categorical_score", "has_nulls")
 
@@ -129,7 +130,7 @@ def write_normalized_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write each dataset that gained derived columns; report what was written."""
     tables = read_tables(spark, root)
     pc = C.profile(tables)
-    store = Store(spark, scratch_root(spark, "normalized"))
+    store = Store(spark, scratch_folder(spark, "normalized"))
     written = C.write_normalized(tables, pc.derived, store)
     per = C.derived_by_dataset(pc.derived)
     rows = [(name, [d.column_name for d in per.get(name, [])], name in per, written[name]) for name in tables]
@@ -138,7 +139,7 @@ def write_normalized_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_collection(spark: SparkSession, root: str) -> DataFrame:
     """Profile every column of the collection and store all profiling outputs."""
-    store = Store(spark, scratch_root(spark, "profile"))
+    store = Store(spark, scratch_folder(spark, "profile"))
     pc = C.profile_and_store(spark, read_tables(spark, root), store)
     return pc.profile
 
@@ -163,7 +164,7 @@ def approx_column_cardinality(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_store(spark: SparkSession, root: str) -> DataFrame:
     """Store profiles partitioned by dataset, then read back those of permits."""
-    store = Store(spark, scratch_root(spark, "profiles"))
+    store = Store(spark, scratch_folder(spark, "profiles"))
     store.save_profiles(C.profile(read_tables(spark, root)).profile)
     return store.load_profiles("permits")
 
@@ -260,20 +261,20 @@ def approx_join_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_relationship_edges(spark: SparkSession, root: str) -> DataFrame:
     """Profile and store the collection, then score stored value sets into stored edges."""
-    store = Store(spark, scratch_root(spark, "edges"))
+    store = Store(spark, scratch_folder(spark, "edges"))
     C.profile_and_store(spark, read_tables(spark, root), store)
     return C.infer_and_store(store)
 
 
 def build_relationship_graph(spark: SparkSession, root: str) -> DataFrame:
-    store = Store(spark, scratch_root(spark, "graph"))
+    store = Store(spark, scratch_folder(spark, "graph"))
     return C.discover(spark, read_tables(spark, root), store)
 
 
 def edge_store(spark: SparkSession, root: str) -> DataFrame:
     """Write the relationship table, write it again (replacing), and read it back."""
     edges = build_relationship_graph(spark, root)
-    store = Store(spark, scratch_root(spark, "edge-store"))
+    store = Store(spark, scratch_folder(spark, "edge-store"))
     store.save_edges(edges)
     store.save_edges(edges)
     return store.load_edges()
@@ -345,7 +346,7 @@ def incremental_profile(spark: SparkSession, root: str) -> DataFrame:
 
     listing = read_tables(spark, root, ["file_listing"])["file_listing"]
     actions = refresh_actions(listing)
-    store = Store(spark, scratch_root(spark, "manifest"))
+    store = Store(spark, scratch_folder(spark, "manifest"))
     latest = listing.agg(F.max("listed_at").alias("listed_at"))
     listing.join(F.broadcast(latest), "listed_at").write.mode("overwrite").parquet(store.path("manifest"))
     return actions
@@ -407,7 +408,7 @@ def edit_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Merge analysts' edits into the stored profile and store the merged profile."""
     from cartograph.operators.overrides import merge_edits
 
-    store = Store(spark, scratch_root(spark, "edited-profile"))
+    store = Store(spark, scratch_folder(spark, "edited-profile"))
     pc = C.profile(read_tables(spark, root))
     store.save_profiles(pc.profile)
     notes = read_tables(spark, root, ["column_notes"])["column_notes"]
@@ -466,7 +467,7 @@ def late_post_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Posts the trend ranking drops for lateness, stored apart from the trends."""
     from cartograph.streaming import trends as W
 
-    out = scratch_root(spark, "quarantine")
+    out = scratch_folder(spark, "quarantine")
     W.quarantine(W.late_flags(_posts(spark, root))).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -720,7 +721,7 @@ def auto_train_destination(spark: SparkSession, root: str) -> DataFrame:
         numeric += [c for c in ("created_year", "created_month") if c in table.columns]
     prepared = Prepared(table, "member_id", LABEL, numeric, keys)
     model, _, test = fit_classifier(prepared, classifier("random_forest"))
-    store = Store(spark, scratch_root(spark, "auto-train"))
+    store = Store(spark, scratch_folder(spark, "auto-train"))
     model.write().overwrite().save(store.path("model"))
     predicted = model.transform(test).select("member_id", F.col("predicted_label").alias("prediction"), F.col(LABEL).alias("truth"))
     predicted.agg(F.avg((F.col("prediction") == F.col("truth")).cast("double")).alias("held_out_accuracy")).write.mode("overwrite").parquet(store.path("metrics"))

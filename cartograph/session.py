@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -32,12 +32,34 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "carto
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a scratch one only when none is set."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    folder = tempfile.mkdtemp(prefix="cartograph-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    """The session's shared folder for intermediate tables.
+
+    On a cluster `spark.checkpoint.dir` must name storage that all executors
+    share; a scratch folder is made only for a local master, where every task
+    runs on this machine.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="cartograph-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Path of a new folder under the shared folder; nothing is created yet."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/cartograph/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` to the shared folder and read it back.
+
+    Later steps then start from stored files: they neither repeat the work nor
+    depend on executors that may be lost meanwhile.
+    """
+    path = scratch_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

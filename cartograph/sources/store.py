@@ -32,16 +32,6 @@ VALUE_COUNT_SCHEMA = T.StructType(
 )
 
 
-def scratch_root(spark: SparkSession, label: str = "run") -> str:
-    """A new folder under the session's checkpoint folder (shared storage on a cluster)."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        from cartograph.session import ensure_checkpoint_dir
-
-        base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, "cartograph", f"{label}-{uuid.uuid4().hex[:12]}")
-
-
 class Store:
     """A folder holding the stored results of profiling and relationship discovery."""
 
