@@ -13,7 +13,7 @@ def create(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
-    return f"{folder}/{name}", store.open_output_stream(f"{path}/{name}")
+    return f"{folder}/{name}", store.open_output_stream(f"{path}/{name}", compression=None)
 
 
 def open_input(path: str) -> pa.NativeFile:
@@ -27,3 +27,8 @@ def sizes(folder: str, suffix: str) -> list[tuple[str, int]]:
     scheme = folder[: folder.index(path)]
     found = store.get_file_info(fs.FileSelector(path, recursive=True, allow_not_found=True))
     return sorted((scheme + f.path, f.size) for f in found if f.is_file and f.path.endswith(suffix))
+
+
+def move(path: str, target: str) -> None:
+    store, local = fs.FileSystem.from_uri(path)
+    store.move(local, fs.FileSystem.from_uri(target)[1])
