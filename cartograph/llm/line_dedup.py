@@ -17,6 +17,9 @@ from cartograph.sources.tables import read_table
 
 # From this many words on, lines with one word changed count as repeats: at least four fifths of them agree.
 MIN_WORDS = 5
+HALVES = ("head", "tail", "head_shorter", "tail_shorter")
+# Bits of the filter that keeps rows without partners out of shuffles: 2 MB for each task at any size of input.
+FILTER_BITS = 1 << 24
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -25,10 +28,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Lines are equal if their words are. Earlier means a smaller doc_id (null
     first), then a smaller line number. Blank lines never count as repeats.
     """
-    lines = materialize(_lines(docs), "lines")
-    distinct = lines.groupBy("line").agg(F.min("place").alias("first"), F.first("n_words").alias("n_words"), F.first("halves").alias("halves"))
+    lines = _lines(docs)
+    halves = _halves()
+    distinct = lines.select("place", "line", *halves).groupBy("line").agg(F.min("place").alias("first"), *[F.first(h).alias(h) for h in HALVES])
     distinct = materialize(distinct, "distinct-lines")
-    near = _lines_with_earlier_neighbour(docs, distinct)
+    near = _lines_with_earlier_neighbour(lines, distinct)
     status = distinct.join(near, "line", "left").select("line", "first", F.coalesce("near", F.lit(False)).alias("near"))
     repeats = lines.select("line", "place").join(status, "line").where((F.col("place") != F.col("first")) | F.col("near"))
     return repeats.select("place.doc", "place.line_no")
@@ -40,12 +44,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     The earliest of equal or nearly equal lines stays. A null text stays null.
     Rows equal in doc_id and text are copies of one document and keep the same lines.
     """
-    dropped = repeated_lines(docs).distinct().groupBy("doc").agg(F.collect_set("line_no").alias("_dropped"))
-    dropped = dropped.select(F.col("doc.doc_id").alias("_id"), F.col("doc.text").alias("_text"), "_dropped")
-    found = docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return found.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns], F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"))
+    dropped = repeated_lines(docs).groupBy("doc").agg(F.collect_set("line_no").alias("_dropped"))
+    dropped = materialize(dropped.select(F.col("doc.doc_id").alias("_id"), F.col("doc.text").alias("_text"), "_dropped"), "repeated-lines")
+    text = F.xxhash64(docs["text"])
+    concerned = _may_hold(dropped.select("_text"), text)  # the others needn't be shuffled
+    found = docs.where(concerned).join(dropped, docs["doc_id"].eqNullSafe(F.col("_id")) & (text == F.col("_text")), "left")
+    kept = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains("_dropped", i))
+    new_text = F.when(F.col("_dropped").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
+    changed = found.select(*[new_text.alias(c) if c == "text" else docs[c] for c in docs.columns], F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"))
+    return changed.unionAll(docs.where(~concerned).withColumn("n_dropped", F.lit(0)))
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -53,42 +60,56 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     return drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
 
 
-def _words(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
-
-
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that isn't blank: its place, a 128-bit key of its words, and hashes of its halves."""
+    """One row per line that isn't blank: its place, its text with single blanks, and a 128-bit key of that."""
     doc = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc")
-    lines = docs.select(doc, F.posexplode(F.split("text", "\n")).alias("line_no", "text")).select("doc", "line_no", _words(F.col("text")).alias("words"))
-    n = F.size("words")
-    # Partners have n and n, or n and n - 1 words. Halves of the shorter length are equal at one end at least.
-    halves = [
-        F.xxhash64(F.lit(end), F.lit(level) + n, part)
-        for level in (0, -1)
-        for end, part in (
-            ("first", F.slice("words", F.lit(1), ((n + level) / 2).cast("int"))),
-            ("last", F.slice("words", n - (n + level) + ((n + level) / 2).cast("int") + 1, n)),
-        )
-    ]
-    return lines.where(F.array_join("words", "") != "").select(
-        F.struct("doc", "line_no").alias("place"),
-        F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("line"),
-        n.alias("n_words"),
-        F.when(n >= MIN_WORDS, F.array(*halves)).alias("halves"),
-    )
+    plain = F.split(F.regexp_replace("text", r"[ \t\r\f\x0B]{2,}|[\t\r\f\x0B]", " "), "\n")
+    lines = docs.select(doc, F.transform(plain, F.trim).alias("lines")).select("doc", F.posexplode("lines").alias("line_no", "text"))
+    key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    return lines.where("text != ''").select(F.struct("doc", "line_no").alias("place"), "text", key.alias("line"))
+
+
+def _halves() -> list[Column]:
+    """Hashes of the first and last half of a line's text; null for short lines.
+
+    Partners have n and n, or n and n - 1 words. Cut as for the shorter length,
+    they are equal at one end at least.
+    """
+    n = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
+    columns = []
+    for name in HALVES:
+        length = n - 1 if name.endswith("shorter") else n
+        half = (length / 2).cast("int")
+        count = half if name.startswith("head") else half - length
+        columns.append(F.when(n >= MIN_WORDS, F.xxhash64(F.lit(name[:4]), length, F.call_function("substring_index", F.col("text"), F.lit(" "), count))).alias(name))
+    return columns
+
+
+def _may_hold(keys: DataFrame, key: Column) -> Column:
+    """Whether `key` may be among the hashes in the only column of `keys`: true for all that are, and for few others.
+
+    The hashes set bits in an array of fixed size, which every task can hold.
+    It saves shuffling rows that have no partner; a join still decides.
+    """
+    spark, (name,) = keys.sparkSession, keys.columns
+    word, bit = (lambda h: F.shiftright(F.pmod(h, F.lit(FILTER_BITS)), 6)), (lambda h: F.pmod(h, F.lit(64)).cast("int"))
+    one_bit = F.element_at(F.array(*[F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(64)]), bit(F.col(name)) + 1)
+    words = keys.where(F.col(name).isNotNull()).groupBy(word(F.col(name)).alias("id")).agg(F.bit_or(one_bit).alias("bits"))
+    all_words = spark.range(FILTER_BITS // 64).join(words, "id", "left").select(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")).alias("word"))
+    array = materialize(all_words.agg(F.array_sort(F.collect_list("word")).alias("words")).select(F.col("words.bits").alias("words")), "key-filter").scalar()
+    found = F.element_at(array, word(key).cast("int") + 1)
+    return F.coalesce(F.getbit(found, bit(key)) == 1, F.lit(False))
 
 
-def _lines_with_earlier_neighbour(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+def _lines_with_earlier_neighbour(all_lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """(line, near = true) of the distinct lines that have an earlier one within one word."""
-    halves = distinct.select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1").select("half")
-    candidates = distinct.join(halves.join(shared, "half", "left_semi").select("line").distinct(), "line", "left_semi").select("line", "first")
-    # Read the candidates' words again, each from its first place.
-    text = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    text = text.select(F.struct("doc", "line_no").alias("first"), "text")
-    lines = candidates.join(text, "first").dropDuplicates(["line"]).select("line", "first", _words(F.col("text")).alias("words"))
-    lines = materialize(lines, "candidate-lines")
+    halves = distinct.select("line", F.explode(F.array(*HALVES)).alias("half")).where("half IS NOT NULL")
+    shared = materialize(halves.groupBy("half").count().where("count > 1").select("half"), "shared-halves")
+    candidates = halves.where(_may_hold(shared, F.col("half"))).join(shared, "half", "left_semi").select("line").distinct()
+    candidates = materialize(candidates, "candidate-keys")
+    text = all_lines.where(_may_hold(candidates.select("line.a"), F.col("line.a"))).join(candidates, "line", "left_semi")
+    earliest = text.groupBy("line").agg(F.min(F.struct("place", "text")).alias("e"))
+    lines = materialize(earliest.select("line", F.col("e.place").alias("first"), F.split("e.text", " ").alias("words")), "candidate-lines")
 
     # A variant's hash adds up hashes of word and position; words behind the deleted one move up by one.
     words = lines.select("line", "first", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
