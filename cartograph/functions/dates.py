@@ -30,6 +30,12 @@ def date_part(text: Column) -> Column:
     return F.replace(F.regexp_extract(text, r"^([^ T]*)", 1), F.lit("/"), F.lit("-"))
 
 
+def short_date_part(text: Column) -> Column:
+    """The start of a text up to the first space or T if it is short enough for a date, else null."""
+    part = F.regexp_extract(text, r"^([^ T]*)", 1)
+    return F.when(F.length(part) <= DATE_MAX_LENGTH, part)
+
+
 def parse_day(text: Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
     """Calendar day of a text under the first fitting pattern; null when none fits."""
     part = date_part(text)

@@ -83,15 +83,22 @@ def infer_semantic_types(spark: SparkSession, root: str) -> DataFrame:
     return _stats(spark, root).select("dataset", "column_name", "date_share", "location_share", "semantic_type")
 
 
+def _distinct_texts(pc: C.ProfiledCollection, d: P.Derived) -> DataFrame:
+    """(dataset, column_name, value): every distinct non-null text of a derived column's source, long ones included."""
+    src = pc.value_counts.where((F.col("dataset") == d.dataset) & (F.col("column_name") == d.source))
+    texts = src.where(F.col("value").isNotNull()).select("dataset", "column_name", "value")
+    column = src.sparkSession.createDataFrame([(d.dataset, d.source)], "dataset string, column_name string")
+    longs = C.long_text_columns(pc, column)
+    return texts if longs is None else texts.unionByName(longs.select("dataset", "column_name", F.col("long_value").alias("value")))
+
+
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct value of every detected date column with its calendar day."""
     pc = C.profile(read_tables(spark, root))
     date_sources = [d for d in pc.derived if d.kind == "date"]
     parts = []
     for d in date_sources:
-        vals = pc.value_counts.where(
-            (F.col("dataset") == d.dataset) & (F.col("column_name") == d.source) & F.col("value").isNotNull()
-        ).select("dataset", "column_name", "value")
+        vals = _distinct_texts(pc, d)
         vals = P.with_derived_text(vals, "date", "value", d.source_type, "day")
         parts.append(vals.select("dataset", "column_name", "value", F.col("day").cast("date").alias("day")))
     return _union(parts, spark, "dataset string, column_name string, value string, day date")
@@ -104,12 +111,7 @@ def normalize_locations(spark: SparkSession, root: str) -> DataFrame:
     sources = [d for d in pc.derived if d.kind != "date"]
     parts = []
     for d in sources:
-        src = pc.value_counts.where((F.col("dataset") == d.dataset) & (F.col("column_name") == d.source))
-        short = src.where(F.col("value").isNotNull()).select("dataset", "column_name", "value")
-        cols = spark.createDataFrame([(d.dataset, d.source)], "dataset string, column_name string")
-        longs = C.long_text_columns(pc, cols)
-        if longs is not None:
-            short = short.unionByName(longs.select("dataset", "column_name", F.col("long_value").alias("value")))
+        short = _distinct_texts(pc, d)
         level = int(d.kind[len("s2cell"):])
         cells = P.geo.with_location_cell(short, "value", "cell", level, keep_point=True)
         parts.append(cells.select("dataset", "column_name", "value", "lat", "lng", "cell"))
@@ -565,25 +567,15 @@ def scale_features(spark: SparkSession, root: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """Members with an age: [age, signup_flow, one-hot signup_method, one-hot signup_app]; id and label left out."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
     from cartograph.operators.features import index_strings as idx
     from cartograph.operators.features import one_hot
 
     rows = _members(spark, root).where(F.col("age").isNotNull())
     model, indexed = idx(rows, ["signup_method", "signup_app"], handle_invalid="error")
     encoded = one_hot(indexed, ["signup_method_index", "signup_app_index"], [len(x) for x in model.labelsArray])
-    assembled = VectorAssembler(
-        inputCols=["age", "signup_flow", "signup_method_index_vec", "signup_app_index_vec"], outputCol="features"
-    )
-    from pyspark.ml.feature import OneHotEncoder
-
-    enc = OneHotEncoder(inputCols=["signup_method_index", "signup_app_index"], outputCols=["signup_method_index_vec", "signup_app_index_vec"], dropLast=True)
-    vectors = enc.fit(indexed).transform(indexed)
-    out = assembled.transform(vectors.withColumn("signup_flow", F.col("signup_flow").cast("double")))
-    del encoded
-    return out.select("member_id", vector_to_array("features").alias("features"), F.col(LABEL).alias("label"))
+    numbers = F.array("age", F.col("signup_flow").cast("double"))
+    features = F.concat(numbers, "signup_method_index_onehot", "signup_app_index_onehot")
+    return encoded.select("member_id", features.alias("features"), F.col(LABEL).alias("label"))
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
@@ -706,14 +698,7 @@ def auto_train_destination(spark: SparkSession, root: str) -> DataFrame:
     roles = {(r["dataset"], r["column_name"]): r["role"] for r in roles_of(stats, MEMBER_IDS, LABEL).collect()}
     types = {(r["dataset"], r["column_name"]): r["data_type"] for r in stats.select("dataset", "column_name", "data_type").collect()}
     measures = [c for (d, c), role in roles.items() if d == "web_sessions" and role == "measure" and types[(d, c)] in ("double", "int", "bigint")]
-    table = member_table(tables["members"], tables["web_sessions"]) if measures == ["secs_elapsed"] else None
-    if table is None:
-        from cartograph.operators.features import aggregate_features as agg
-        from cartograph.operators.features import join_features as jf
-        from cartograph.operators.features import split_column
-
-        table = jf(tables["members"], "member_id", agg(tables["web_sessions"], "user_id", measures), "user_id", "web_sessions_")
-        table = table.withColumn("split", split_column(F.col("member_id")))
+    table = member_table(tables["members"], tables["web_sessions"], measures)
     keys = [c for (d, c), role in roles.items() if d == "members" and role == "key"]
     numeric = [c for (d, c), role in roles.items() if d == "members" and role == "measure"]
     numeric += [c for c in table.columns if c.startswith("web_sessions_")]

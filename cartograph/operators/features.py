@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartograph.functions import dates
-from cartograph.operators.profiling import CATEGORICAL_THRESHOLD, _quoted
+from cartograph.operators.profiling import CATEGORICAL_THRESHOLD, _quoted, ratio
 
 TEST_SHARE = 0.3
 SPLIT_SEED = 17
@@ -22,7 +22,7 @@ def column_roles(stats: DataFrame, ids: Mapping[str, str], label: str, categoric
     id_match = F.lit(False)
     for dataset, column in ids.items():
         id_match = id_match | ((F.col("dataset") == dataset) & (F.col("column_name") == column))
-    categorical = F.coalesce(F.col("distinct_count") / F.col("row_count") < categorical_threshold, F.lit(False))
+    categorical = F.coalesce(ratio(F.col("distinct_count"), F.col("row_count")) < categorical_threshold, F.lit(False))
     role = (
         F.when(id_match, "id")
         .when(F.col("column_name") == label, "label")
@@ -83,14 +83,16 @@ def index_strings(df: DataFrame, columns: list[str], handle_invalid: str = "skip
     return model, model.transform(df)
 
 
+def _flag(index: Column, slot: Column) -> Column:
+    return (index == slot).cast("double")
+
+
 def one_hot(df: DataFrame, index_columns: list[str], sizes: list[int]) -> DataFrame:
-    """One-hot vectors with the last category dropped, exposed as arrays of doubles."""
-    encoder = OneHotEncoder(inputCols=index_columns, outputCols=[f"{c}_vec" for c in index_columns], dropLast=True, handleInvalid="error")
-    model = encoder.fit(df)
-    out = model.transform(df)
-    for c in index_columns:
-        out = out.withColumn(f"{c}_onehot", vector_to_array(F.col(f"{c}_vec"))).drop(f"{c}_vec")
-    return out
+    """One array of 0.0 and 1.0 per index column with the last of its categories dropped; a single category leaves none."""
+    for c, size in zip(index_columns, sizes, strict=True):
+        slots, index = F.sequence(F.lit(0), F.lit(size - 2)) if size > 1 else F.array().cast("array<int>"), _quoted(c)
+        df = df.withColumn(f"{c}_onehot", F.transform(slots, partial(_flag, index)))
+    return df
 
 
 def top_values(df: DataFrame, column: str, limit: int) -> list[str]:

@@ -21,7 +21,10 @@ def merge_edits(profile: DataFrame, edits: DataFrame) -> DataFrame:
     )
     keys = base.select("dataset", "column_name")
     applied = edits.distinct().join(keys, ["dataset", "column_name"], "left_semi")
-    winners = applied.groupBy("dataset", "column_name", "property").agg(
+    # Text that a boolean property can't take is no edit at all, so an earlier one stays in force.
+    boolean = F.col("property").isin(*BOOLEAN_PROPERTIES)
+    allowed = ~boolean | F.coalesce(F.lower("value"), F.lit("")).isin("true", "false", "")
+    winners = applied.where(allowed).groupBy("dataset", "column_name", "property").agg(
         F.max(F.struct("edited_at", "value")).alias("w")
     )
     value = F.col("w.value")

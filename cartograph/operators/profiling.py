@@ -75,7 +75,7 @@ def value_counts(df: DataFrame, dataset: str) -> DataFrame:
 
     Output: dataset, ordinal, value (text; null for SQL null and for long texts),
     digest (stand-in of a long text, else null), lower_key (lower-cased long text
-    digest, else null), loc_text (first coordinate match of a long text), n.
+    digest, else null), loc_text and date_text (first coordinate match and leading date part of a long text), n.
     Nested and binary columns are counted by a digest of their JSON text.
     """
     fields = df.schema.fields
@@ -100,16 +100,17 @@ def value_counts(df: DataFrame, dataset: str) -> DataFrame:
         F.when(is_long, F.concat(F.lit(DIGEST_MARK), F.md5(v))).alias("digest"),
         F.when(is_long, F.concat(F.lit(DIGEST_MARK), F.md5(F.lower(v)))).alias("lower_key"),
         F.when(is_long, geo.location_match(v)).alias("loc_text"),
+        F.when(is_long, dates.short_date_part(v)).alias("date_text"),
     )
-    # lower_key and loc_text are functions of the value, so grouping by them adds no groups
+    # lower_key, loc_text and date_text are functions of the value, so grouping by them adds no groups
     # and keeps the aggregate a hash aggregate (string buffers would force a sort).
-    return keyed.groupBy("ordinal", "value", "digest", "lower_key", "loc_text").agg(
+    return keyed.groupBy("ordinal", "value", "digest", "lower_key", "loc_text", "date_text").agg(
         F.count(F.lit(1)).alias("n"),
-    ).select(F.lit(dataset).alias("dataset"), "ordinal", "value", "digest", "lower_key", "loc_text", "n")
+    ).select(F.lit(dataset).alias("dataset"), "ordinal", "value", "digest", "lower_key", "loc_text", "date_text", "n")
 
 
 def _empty_value_counts(spark: SparkSession) -> DataFrame:
-    schema = "dataset string, ordinal int, value string, digest string, lower_key string, loc_text string, n bigint"
+    schema = "dataset string, ordinal int, value string, digest string, lower_key string, loc_text string, date_text string, n bigint"
     return spark.createDataFrame([], schema)
 
 
@@ -260,7 +261,7 @@ def derived_value_counts(counts: DataFrame, derived: list[Derived], patterns: tu
     parts = []
     for d in derived:
         src = counts.where((F.col("dataset") == d.dataset) & (F.col("column_name") == d.source))
-        text = F.coalesce(F.col("value"), F.col("loc_text")) if d.kind != "date" else F.col("value")
+        text = F.coalesce(F.col("value"), F.col("date_text" if d.kind == "date" else "loc_text"))
         src = with_derived_text(src.select(text.alias("src_text"), "n"), d.kind, "src_text", d.source_type, "value", patterns)
         parts.append(
             src.groupBy("value")
@@ -455,7 +456,7 @@ def custom_metrics(tables: Mapping[str, DataFrame], metrics: Mapping[str, Callab
 def text_length_metrics() -> dict[str, Callable[[Column], Column]]:
     """Blank-cell count and text length range, measured on each cell's text."""
     return {
-        "blank_count": lambda c: F.count_if(c.isNotNull() & (F.trim(c.cast("string")) == "")),
+        "blank_count": lambda c: F.count_if(c.cast("string").rlike(r"^\s*\z")),
         "max_length": lambda c: F.max(F.length(c.cast("string"))),
         "min_length": lambda c: F.min(F.length(c.cast("string"))),
     }

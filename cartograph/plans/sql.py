@@ -14,7 +14,7 @@ SELECT permit_no, district, est_cost, fee,
             WHEN floor_area < 200 THEN 'small'
             ELSE 'unknown' END AS size_class
 FROM permits
-WHERE lower(trim(status)) = 'issued' AND est_cost > 100000
+WHERE lower(trim(translate(status, chr(9) || chr(10) || chr(13), '   '))) = 'issued' AND est_cost > 100000
 """
 
 # Session activity per device type, keeping devices used by at least two distinct users.

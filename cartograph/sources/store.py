@@ -111,22 +111,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _pointers(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the numbered pointer files, oldest first."""
+    fs, hpath = _jvm_fs(spark, path + "-*")
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
+
+
 def _write_pointer(spark: SparkSession, path: str, target: str) -> None:
-    """Publish `target` by writing its path to a small text file (last step of a save)."""
-    fs, hpath = _jvm_fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex[:8]}")
+    """Publish `target` (last step of a save): rename a finished file to the next number.
+
+    Older pointers stay, so a reader or a failure in between still finds one.
+    """
+    found = _pointers(spark, path)
+    number = int(found[-1].rsplit("-", 1)[1]) + 1 if found else 0
+    fs, tmp = _jvm_fs(spark, f"{path}.tmp-{uuid.uuid4().hex[:8]}")
     out = fs.create(tmp, True)
     out.write(bytearray(target.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if not fs.rename(tmp, _jvm_fs(spark, f"{path}-{number:012d}")[1]):
+        raise OSError(f"another run published {path} at the same time")
 
 
 def _read_pointer(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _jvm_fs(spark, path)
-    if not fs.exists(hpath):
+    found = _pointers(spark, path)
+    if not found:
         return None
+    fs, hpath = _jvm_fs(spark, found[-1])
     stream = fs.open(hpath)
     reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
     line = reader.readLine()

@@ -188,10 +188,9 @@ class TrendStream:
 
     def _state(self, spark: SparkSession, name: str, batch_id: int, schema: str) -> DataFrame:
         path = self.path(name, f"batch_id={batch_id}")
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
+        if batch_id < 0:  # nothing precedes the first batch; any other state must be readable
             return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
 
     def _last_batch(self, spark: SparkSession) -> int | None:
         fs_path = self.path("horizon")
