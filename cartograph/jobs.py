@@ -21,6 +21,7 @@ from cartograph.sources.tables import COLLECTION, read_tables
 
 NULL_PROFILE_TABLES = COLLECTION + ("posts", "file_listing", "column_notes")
 TRAINING_TABLES = ("members", "web_sessions")
+MACHINE_TABLES = ("machines", "machine_readings", "repair_orders")
 
 
 def _stats(spark: SparkSession, root: str, names=COLLECTION) -> DataFrame:
@@ -292,6 +293,21 @@ def connect_two_datasets(spark: SparkSession, root: str, first: str = "inspectio
     )
 
 
+def discover_key_references(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns refer to another dataset's key, and how many rows refer to nothing."""
+    from cartograph.operators.references import key_references
+
+    return key_references(read_tables(spark, root, COLLECTION + MACHINE_TABLES))
+
+
+def align_by_day_and_place(spark: SparkSession, root: str) -> DataFrame:
+    """Permits issued and inspections made per calendar day and level-10 cell."""
+    from cartograph.operators.alignment import count_by_day_and_place
+
+    t = read_tables(spark, root, ["permits", "inspections"])
+    return count_by_day_and_place({"permits": (t["permits"], "issued_on", "site_location"), "inspections": (t["inspections"], "inspected", "point")})
+
+
 # Graph -------------------------------------------------------------------------------
 
 
@@ -712,3 +728,14 @@ def auto_train_destination(spark: SparkSession, root: str) -> DataFrame:
     predicted.agg(F.avg((F.col("prediction") == F.col("truth")).cast("double")).alias("held_out_accuracy")).write.mode("overwrite").parquet(store.path("metrics"))
     everyone = table.select("member_id", (F.col("split") == "test").alias("is_test"))
     return everyone.join(predicted.select("member_id", "prediction"), "member_id", "left")
+
+
+def train_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Learn the state and the hourly cost of machines from their own columns, readings and repairs."""
+    from cartograph.plans.training import prepare, train
+
+    t = read_tables(spark, root, MACHINE_TABLES)
+    sides = {"machine_readings": (t["machine_readings"], "unit_id"), "repair_orders": (t["repair_orders"], "machine")}
+    rows = prepare(t["machines"], "machine_id", sides, ["state", "hourly_cost"])
+    store = Store(spark, scratch_folder(spark, "machine-models"))
+    return train(rows, "state", store).unionByName(train(rows, "hourly_cost", store))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartograph.operators import profiling as P
 from cartograph.operators import relationships as R
 from cartograph.operators import sketches as S
+from cartograph.session import materialize
 from cartograph.sources.store import Store
 
 
@@ -27,19 +28,9 @@ class ProfiledCollection:
     tables: Mapping[str, DataFrame]
 
 
-def _stored_counts(store: Store):
-    def persist(counts: DataFrame) -> DataFrame:
-        # Written once to shared storage: later steps read it back instead of recomputing.
-        path = store.path("raw_value_counts")
-        counts.write.mode("overwrite").parquet(path)
-        return counts.sparkSession.read.parquet(path)
-
-    return persist
-
-
 def profile(tables: Mapping[str, DataFrame], store: Store | None = None, **options) -> ProfiledCollection:
-    """Profile a collection; with a store, the value counts are written once and reused from there."""
-    cp = P.profile_tables(tables, persist=_stored_counts(store) if store else None, **options)
+    """Profile a collection; with a store, the value counts are written to shared storage once and reused from there."""
+    cp = P.profile_tables(tables, persist=(lambda counts: materialize(counts, "value-counts")) if store else None, **options)
     return ProfiledCollection(cp.profile, cp.value_counts, cp.derived, tables)
 
 
@@ -81,24 +72,37 @@ def correlations(pc: ProfiledCollection) -> DataFrame:
 
 
 def profile_and_store(spark: SparkSession, tables: Mapping[str, DataFrame], store: Store, **options) -> ProfiledCollection:
-    """Profile every dataset and store profiles, value counts, sketches, correlations and normalized copies."""
+    """Profile the given datasets and store profiles, value counts, sketches, dictionaries, correlations and normalized copies.
+
+    They replace what the store holds of these datasets; its other datasets stay as they are.
+    """
     pc = profile(tables, store, **options)
+    names = list(tables)
     store.save_profiles(pc.profile)
+    for table in ("value_counts", "sketches", "value_dictionary"):
+        store.drop_datasets(table, names)  # a dataset may have no rows in them any more
     store.save_value_counts(pc.value_counts)
-    pc = ProfiledCollection(store.load_profiles(), store.load_value_counts(), pc.derived, tables)
-    S.build_sketches(lower_sets(pc.value_counts)).write.mode("overwrite").parquet(store.path("sketches"))
-    value_dictionary(pc).write.mode("overwrite").parquet(store.path("value_dictionary"))
-    store.save_edges(R.correlation_edges(correlations(pc)), "correlation_edges")
+    pc = ProfiledCollection(store.load_profiles(names), store.load_value_counts(names), pc.derived, tables)
+    store.save_partitioned("sketches", S.build_sketches(lower_sets(pc.value_counts)))
+    store.save_partitioned("value_dictionary", value_dictionary(pc))
+    others = untouched_edges(store.load_edges("correlation_edges"), names)
+    store.save_edges(others.unionByName(R.correlation_edges(correlations(pc))), "correlation_edges")
     write_normalized(tables, pc.derived, store)
     return pc
 
 
+def untouched_edges(edges: DataFrame, datasets: list[str]) -> DataFrame:
+    """Edges without an end in the given datasets."""
+    return edges.where(~F.col("dataset1").isin(datasets) & ~F.col("dataset2").isin(datasets))
+
+
 def write_normalized(tables: Mapping[str, DataFrame], derived: list[P.Derived], store: Store) -> dict[str, int | None]:
     """Write each dataset that gained a derived column with its new columns, replacing an earlier copy."""
     per = derived_by_dataset(derived)
     written: dict[str, int | None] = {}
     for name, df in tables.items():
         if name not in per:
+            store.empty("normalized", name)
             written[name] = None
             continue
         path = store.path("normalized", name)
@@ -119,10 +123,10 @@ def infer_and_store(store: Store) -> DataFrame:
     """Score stored value sets and store join, date and location edges (with their counts)."""
     _, edges = relationship_edges(store.load_profiles(), store.load_value_counts())
     store.save_edges(edges, "overlap_edges")
-    return store.load_edges("overlap_edges", schema=_counted_schema())
+    return store.load_edges("overlap_edges", schema=counted_schema())
 
 
-def _counted_schema():
+def counted_schema():
     from pyspark.sql import types as T
 
     return T.StructType(R.EDGE_SCHEMA.fields + [T.StructField(c, T.LongType()) for c in R.COUNT_COLUMNS])
@@ -131,7 +135,7 @@ def _counted_schema():
 def build_graph(store: Store) -> DataFrame:
     """Bag union of stored correlation edges and overlap edges, stored as the relationship table."""
     corr = store.load_edges("correlation_edges")
-    overlap = store.load_edges("overlap_edges", schema=_counted_schema()).select(*R.EDGE_COLUMNS)
+    overlap = store.load_edges("overlap_edges", schema=counted_schema()).select(*R.EDGE_COLUMNS)
     store.save_edges(corr.unionByName(overlap), "edges")
     return store.load_edges("edges")
 

@@ -10,6 +10,7 @@ a reader never sees a half-written set and a failed run leaves the old edges.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from pyspark.sql import types as T
 from cartograph.operators.profiling import PROFILE_SCHEMA
 from cartograph.operators.relationships import EDGE_SCHEMA
 
+# Characters that Spark writes as %XX in the folder name of a partition.
+PARTITION_ESCAPES = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+
 VALUE_COUNT_SCHEMA = T.StructType(
     [
         T.StructField("dataset", T.StringType()),
@@ -42,7 +46,7 @@ class Store:
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    # Partitioned tables: profiles and value counts.
+    # Tables partitioned by dataset: profiles, value counts, value dictionary, sketches.
     def save_partitioned(self, name: str, df: DataFrame) -> None:
         """Write partitioned by dataset; datasets present in df replace their stored partition."""
         (
@@ -52,47 +56,55 @@ class Store:
             .parquet(self.path(name))
         )
 
-    def load_partitioned(self, name: str, schema: T.StructType, dataset: str | None = None) -> DataFrame:
-        path = self.path(name)
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(path)
-        if dataset is not None:
-            df = df.where(df["dataset"] == dataset)
-        return df.select(*[f.name for f in schema.fields])
+    def load_partitioned(self, name: str, schema: T.StructType | str, datasets: str | list[str] | None = None) -> DataFrame:
+        """The stored rows, of some datasets only if asked; no rows if nothing is stored."""
+        empty = self.spark.createDataFrame([], schema)
+        if not _exists(self.spark, self.path(name)):
+            return empty
+        df = self.spark.read.schema(empty.schema).parquet(self.path(name))
+        if datasets is not None:
+            df = df.where(df["dataset"].isin(datasets))
+        return df.select(*empty.columns)
 
     def drop_datasets(self, name: str, datasets: list[str]) -> None:
-        """Remove the stored partitions of the given datasets (written by this store)."""
-        kept = self.spark.read.parquet(self.path(name)) if _exists(self.spark, self.path(name)) else None
-        if kept is None:
-            return
-        schema = kept.schema
-        remaining = kept.where(~kept["dataset"].isin(datasets))
-        staged = self.path(f"{name}.staged-{uuid.uuid4().hex[:8]}")
-        remaining.write.mode("overwrite").partitionBy("dataset").parquet(staged)
-        restored = self.spark.read.schema(schema).parquet(staged)
-        restored.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dataset").parquet(self.path(name))
+        """Overwrite the stored partitions of the given datasets with nothing; the others aren't touched."""
+        for dataset in datasets:
+            folder = re.sub(PARTITION_ESCAPES, lambda c: f"%{ord(c[0]):02X}", dataset)
+            self.empty(name, f"dataset={folder}")
+
+    def empty(self, *parts: str) -> None:
+        """Leave a stored table, if there is one, without rows."""
+        if _exists(self.spark, self.path(*parts)):
+            self.spark.createDataFrame([], "nothing boolean").write.mode("overwrite").parquet(self.path(*parts))
 
     def save_profiles(self, profile: DataFrame) -> None:
         self.save_partitioned("profiles", profile)
 
-    def load_profiles(self, dataset: str | None = None) -> DataFrame:
-        return self.load_partitioned("profiles", PROFILE_SCHEMA, dataset)
+    def load_profiles(self, datasets: str | list[str] | None = None) -> DataFrame:
+        return self.load_partitioned("profiles", PROFILE_SCHEMA, datasets)
 
     def save_value_counts(self, counts: DataFrame) -> None:
         self.save_partitioned("value_counts", counts.select(*[f.name for f in VALUE_COUNT_SCHEMA.fields]))
 
-    def load_value_counts(self) -> DataFrame:
-        return self.load_partitioned("value_counts", VALUE_COUNT_SCHEMA)
+    def load_value_counts(self, datasets: str | list[str] | None = None) -> DataFrame:
+        return self.load_partitioned("value_counts", VALUE_COUNT_SCHEMA, datasets)
 
     # Edges: versioned folders behind a pointer, so replacing them is atomic for readers.
     def save_edges(self, edges: DataFrame, name: str = "edges") -> str:
+        version = self.write_version(edges, name)
+        self.publish(name, version)
+        return version
+
+    def write_version(self, df: DataFrame, name: str) -> str:
+        """Write a new version that readers don't see before it is published."""
         version = self.path(f"{name}.v-{uuid.uuid4().hex[:12]}")
-        edges.write.mode("overwrite").json(version)
-        _write_pointer(self.spark, self.path(f"{name}.current"), version)
+        df.write.mode("overwrite").json(version)
         return version
 
-    def load_edges(self, name: str = "edges", schema: T.StructType = EDGE_SCHEMA) -> DataFrame:
+    def publish(self, name: str, version: str) -> None:
+        _write_pointer(self.spark, self.path(f"{name}.current"), version)
+
+    def load_edges(self, name: str = "edges", schema: T.StructType | str = EDGE_SCHEMA) -> DataFrame:
         version = _read_pointer(self.spark, self.path(f"{name}.current"))
         if version is None:
             return self.spark.createDataFrame([], schema)
