@@ -9,7 +9,10 @@ can have such a partner, and only those emit variants.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartograph.session import materialize
@@ -28,11 +31,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Lines are equal if their words are. Earlier means a smaller doc_id (null
     first), then a smaller line number. Blank lines never count as repeats.
     """
-    lines = _lines(docs)
-    halves = _halves()
-    distinct = lines.select("place", "line", *halves).groupBy("line").agg(F.min("place").alias("first"), *[F.first(h).alias(h) for h in HALVES])
+    texts = _lines(docs)
+    lines = materialize(texts.select("place", "line", *_halves()), "lines")
+    distinct = lines.groupBy("line").agg(F.min("place").alias("first"), *[F.first(h).alias(h) for h in HALVES])
     distinct = materialize(distinct, "distinct-lines")
-    near = _lines_with_earlier_neighbour(lines, distinct)
+    near = _lines_with_earlier_neighbour(texts, distinct)
     status = distinct.join(near, "line", "left").select("line", "first", F.coalesce("near", F.lit(False)).alias("near"))
     repeats = lines.select("line", "place").join(status, "line").where((F.col("place") != F.col("first")) | F.col("near"))
     return repeats.select("place.doc", "place.line_no")
@@ -48,7 +51,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     dropped = materialize(dropped.select(F.col("doc.doc_id").alias("_id"), F.col("doc.text").alias("_text"), "_dropped"), "repeated-lines")
     text = F.xxhash64(docs["text"])
     concerned = _may_hold(dropped.select("_text"), text)  # the others needn't be shuffled
-    found = docs.where(concerned).join(dropped, docs["doc_id"].eqNullSafe(F.col("_id")) & (text == F.col("_text")), "left")
+    found = docs.where(concerned).join(dropped.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(F.col("_id")) & (text == F.col("_text")), "left")
     kept = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains("_dropped", i))
     new_text = F.when(F.col("_dropped").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
     changed = found.select(*[new_text.alias(c) if c == "text" else docs[c] for c in docs.columns], F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"))
@@ -63,7 +66,8 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line that isn't blank: its place, its text with single blanks, and a 128-bit key of that."""
     doc = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc")
-    plain = F.split(F.regexp_replace("text", r"[ \t\r\f\x0B]{2,}|[\t\r\f\x0B]", " "), "\n")
+    odd = reduce(or_, [F.contains("text", F.lit(blank)) for blank in ("  ", "\t", "\r", "\f", "\x0B")])
+    plain = F.split(F.when(odd, F.regexp_replace("text", r"[ \t\r\f\x0B]{2,}|[\t\r\f\x0B]", " ")).otherwise(F.col("text")), "\n")
     lines = docs.select(doc, F.transform(plain, F.trim).alias("lines")).select("doc", F.posexplode("lines").alias("line_no", "text"))
     key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     return lines.where("text != ''").select(F.struct("doc", "line_no").alias("place"), "text", key.alias("line"))
@@ -111,27 +115,19 @@ def _lines_with_earlier_neighbour(all_lines: DataFrame, distinct: DataFrame) ->
     earliest = text.groupBy("line").agg(F.min(F.struct("place", "text")).alias("e"))
     lines = materialize(earliest.select("line", F.col("e.place").alias("first"), F.split("e.text", " ").alias("words")), "candidate-lines")
 
-    # A variant's hash adds up hashes of word and position; words behind the deleted one move up by one.
-    words = lines.select("line", "first", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
-    here, moved = (F.shiftright(F.xxhash64("word", F.col("at") - by), 24) for by in (0, 1))
-    order = Window.partitionBy("line").orderBy("at")
-    before = F.coalesce(F.sum("here").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    after = F.coalesce(F.sum("moved").over(order.rowsBetween(1, Window.unboundedFollowing)), F.lit(0))
-    variants = words.withColumns({"here": here, "moved": moved}).select("line", "first", "n", "at", (before + after).alias("hash"), (before + F.col("here")).alias("whole"))
-    # One word changed: equal variants, deleted at the same place. One word more: a variant equals a whole line.
-    changed = variants.select("line", "first", "hash", F.col("n").alias("length"), "at", F.lit("changed").alias("role"))
-    longer = variants.select("line", "first", "hash", (F.col("n") - 1).alias("length"), F.lit(-1).alias("at"), F.lit("longer").alias("role"))
-    whole = variants.where("at = n - 1").select("line", "first", F.col("whole").alias("hash"), F.col("n").alias("length"), F.lit(-1).alias("at"), F.lit("whole").alias("role"))
-    keys = changed.unionAll(longer).unionAll(whole)
+    # Most variants have no equal: only their keys are shuffled, and the few that met go on with their lines.
+    total = lambda by: F.aggregate(F.transform("words", lambda word, i: _word_hash(word, i - by)), F.lit(0).cast("bigint"), lambda sum_, x: sum_ + x)
+    summed = lines.select("*", total(0).alias("total"), total(1).alias("total_moved"))
+    keys = summed.select("line", "first", F.explode(_variants()).alias("variant")).select("line", "first", "variant.*")
+    met = materialize(keys.groupBy("key").count().where("count > 1").select("key"), "shared-variants")
+    keys = materialize(keys.where(_may_hold(met, F.col("key"))).join(met, "key", "left_semi"), "variants")
 
     # The earliest line of each role under a key is enough: others are near it too.
-    group = ["hash", "length", "at"]
-    earliest = keys.groupBy(*group).agg(
-        F.count("*").alias("n_lines"),
+    earliest = keys.groupBy("key").agg(
         F.min(F.when(F.col("role") != "longer", F.struct("first", "line"))).alias("early"),
         F.min(F.when(F.col("role") == "longer", F.struct("first", "line"))).alias("early_longer"),
     )
-    met = keys.join(earliest.where("n_lines > 1"), group)
+    met = keys.join(earliest, "key")
     partner = F.when(F.col("role") == "whole", F.col("early_longer")).otherwise(F.col("early"))
     pairs = met.withColumn("partner", partner).where("partner.first < first").select("line", F.col("partner.line").alias("other")).distinct()
 
@@ -141,6 +137,33 @@ def _lines_with_earlier_neighbour(all_lines: DataFrame, distinct: DataFrame) ->
     return pairs.join(texts, "line").join(others, "other").where(_one_word_apart("words", "other_words")).select("line", F.lit(True).alias("near")).distinct()
 
 
+def _word_hash(word: Column, at: Column) -> Column:
+    """40 bits, so that sums over a line can't overflow."""
+    return F.shiftright(F.xxhash64(word, at), 24)
+
+
+def _variants() -> Column:
+    """Hashed keys of the variants of `words`, with their role; `total` and `total_moved` sum up the hashes of all words.
+
+    A variant's hash adds up hashes of word and position; words behind the deleted
+    one move up by one. One word changed: equal variants, deleted at the same
+    place (`changed`). One word more: a variant (`longer`) equals a `whole` line.
+    """
+    n = F.size("words")
+    both = F.transform("words", lambda word, i: F.struct(_word_hash(word, i).alias("here"), _word_hash(word, i - 1).alias("moved")))
+    start = F.struct(F.lit(0).cast("bigint").alias("before"), F.col("total_moved").alias("after"), F.array().cast("array<bigint>").alias("hashes"))
+
+    def without(seen: Column, word: Column) -> Column:
+        after = seen["after"] - word["moved"]
+        hashes = F.concat(seen["hashes"], F.array(seen["before"] + after))
+        return F.struct((seen["before"] + word["here"]).alias("before"), after.alias("after"), hashes.alias("hashes"))
+
+    key = lambda role, *parts: F.struct(F.xxhash64(*parts).alias("key"), F.lit(role).alias("role"))
+    changed = F.transform("words", lambda word, i: key("changed", F.col("total") - _word_hash(word, i), n, i))
+    longer = F.transform(F.aggregate(both, start, without, lambda seen: seen["hashes"]), lambda h: key("longer", h, n - 1))
+    return F.concat(changed, longer, F.array(key("whole", F.col("total"), n)))
+
+
 def _one_word_apart(a: str, b: str) -> Column:
     """Whether two word arrays become equal by changing, adding or removing one word at most."""
     n, m = F.size(a), F.size(b)
