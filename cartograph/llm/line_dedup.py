@@ -64,13 +64,14 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that isn't blank: its place, its text with single blanks, and a 128-bit key of that."""
+    """One row per line that isn't blank: its place, its text with single blanks, a 128-bit key of that, and its number of words."""
     doc = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc")
     odd = reduce(or_, [F.contains("text", F.lit(blank)) for blank in ("  ", "\t", "\r", "\f", "\x0B")])
     plain = F.split(F.when(odd, F.regexp_replace("text", r"[ \t\r\f\x0B]{2,}|[\t\r\f\x0B]", " ")).otherwise(F.col("text")), "\n")
     lines = docs.select(doc, F.transform(plain, F.trim).alias("lines")).select("doc", F.posexplode("lines").alias("line_no", "text"))
     key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    return lines.where("text != ''").select(F.struct("doc", "line_no").alias("place"), "text", key.alias("line"))
+    n_words = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
+    return lines.where("text != ''").select(F.struct("doc", "line_no").alias("place"), "text", key.alias("line"), n_words.alias("n_words"))
 
 
 def _halves() -> list[Column]:
@@ -79,8 +80,7 @@ def _halves() -> list[Column]:
     Partners have n and n, or n and n - 1 words. Cut as for the shorter length,
     they are equal at one end at least.
     """
-    n = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
-    columns = []
+    n, columns = F.col("n_words"), []
     for name in HALVES:
         length = n - 1 if name.endswith("shorter") else n
         half = (length / 2).cast("int")
