@@ -28,3 +28,11 @@ def test_empty_table_and_repeated_rows(spark):
     table = spark.createDataFrame([(1, "Hello there, all of you", None), (1, "Hello there, all of you", None), (2, "> Hello there, all of you\nHi", None)], SCHEMA)
     assert sorted((r.message_id, r.conversation_id) for r in build_conversations(table).collect()) == [(1, 1), (1, 1), (2, 1)]
     assert build_conversations(table.limit(0)).count() == 0
+
+
+def test_copied_conversations_stay_apart(spark):
+    # Made-up turns: every conversation opens alike, and some are copies of each other.
+    turns = ["Hi", "> Hi\nHello, what is it?", ">> Hi\n> Hello, what is it?\nMy boat leaks."]
+    messages = [(10 * thread + i, text, None) for thread in range(1, 40) for i, text in enumerate(turns)]
+    rows = build_conversations(spark.createDataFrame(messages, SCHEMA).repartition(5)).collect()
+    assert {r.message_id: (r.conversation_id, r.depth) for r in rows} == {i: (i // 10 * 10, i % 10) for i, _, _ in messages}
