@@ -31,7 +31,7 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
 
 
 def hash_quotes(parsed: DataFrame) -> DataFrame:
-    """(message_id, text, told, asked): hashes that a message is found by, and those of what it quotes.
+    """(message_id, text, told, asked): hashes that a message is found by, and those of every level it quotes.
 
     Both hold the words together with what they quoted themselves, and the
     words alone; `asked` also has the longest line. Texts and quotes without
@@ -48,7 +48,7 @@ def hash_quotes(parsed: DataFrame) -> DataFrame:
 
     told = F.when(F.col("words") != "", F.array(_hash(F.concat_ws("\n", "words", below(F.lit(0), F.lit(0)))), _hash(F.col("words"))))
     asked = F.transform("quotes", lambda x, i: F.struct(x["level"].alias("level"), x["words"].alias("words"), F.array(_hash(F.concat_ws("\n", x["words"], below(x["level"], i + 1))), _hash(x["words"]), _hash(x["line"])).alias("hashes")))
-    asked = F.transform(F.filter(asked, lambda x: (x["words"] != "") & (x["level"] == 1)), lambda x: F.struct(x["level"].alias("level"), x["hashes"].alias("hashes")))
+    asked = F.transform(F.filter(asked, lambda x: x["words"] != ""), lambda x: F.struct(x["level"].alias("level"), x["hashes"].alias("hashes")))
     return words.select("message_id", "text", told.alias("told"), asked.alias("asked"))
 
 

@@ -36,3 +36,10 @@ def test_copied_conversations_stay_apart(spark):
     messages = [(10 * thread + i, text, None) for thread in range(1, 40) for i, text in enumerate(turns)]
     rows = build_conversations(spark.createDataFrame(messages, SCHEMA).repartition(5)).collect()
     assert {r.message_id: (r.conversation_id, r.depth) for r in rows} == {i: (i // 10 * 10, i % 10) for i, _, _ in messages}
+
+
+def test_deeper_quotes_link_where_nearer_ones_are_not_found(spark):
+    # Made-up messages; 3 answers one that is missing, 4 one without words, 5 two of these in a row.
+    messages = [(1, "Who has the key?"), (2, "> Who has the key?\nI do."), (3, ">> I do.\n> Lost message.\nFine."), (4, ">> I do.\n> :-)\nGood."), (5, ">>> I do.\n>> :-)\n> ...\nSee you."), (6, "> See you.\n>>>> I do.\nBye.")]
+    rows = build_conversations(spark.createDataFrame([(*m, None) for m in messages], SCHEMA)).collect()
+    assert {r.message_id: (r.reply_to, r.conversation_id) for r in rows} == {1: (None, 1), 2: (1, 1), 3: (2, 1), 4: (2, 1), 5: (2, 1), 6: (5, 1)}
