@@ -22,6 +22,7 @@ from cartograph.sources.tables import read_table
 BLOCK_TAGS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN_TAGS = set("head title script style template noscript iframe object svg math canvas audio video select textarea button".split())
+HEAD_TAGS = set("base link meta noscript script style template title".split())
 OPTIONAL_END_TAGS = set("p li dt dd tr td th".split())
 RAW_TAGS = {tag: re.compile(f"</{tag}", re.I) for tag in ("script", "style", "title", "textarea", "iframe")}
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>""", re.S)
@@ -111,6 +112,8 @@ class Blocks:
         self._end_block()
 
     def _open(self, tag: str, attributes: str) -> None:
+        if tag == "body" or (self.open[-1][0] == "head" and tag not in HEAD_TAGS):  # </head> can be left out
+            self._close("head")
         if tag in BLOCK_TAGS:
             self._end_block()
         elif tag == "br":
@@ -143,6 +146,8 @@ class Blocks:
                     break
 
     def _add(self, text: str) -> None:
+        if self.open[-1][0] == "head" and text.strip():
+            self._close("head")
         if text and not self.open[-1][1]:
             self.text.append(unescape(text))
             if self.links:

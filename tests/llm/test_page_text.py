@@ -24,6 +24,13 @@ def test_pages_without_an_article_element_are_judged_by_words_and_links():
     assert P.main_text(html, P.train()) == "\n".join([LONG, f"{LONG} {LONG}", "So it goes.", LONG])
 
 
+@pytest.mark.parametrize("begin", ["<body><article>", "<article>", "<body><noscript>Off</noscript><article>"])
+def test_a_head_ends_without_its_end_tag(begin):
+    html = f"<html><head><meta charset=utf-8><title>Bridge</title><noscript><img src=x></noscript><link rel=icon>{begin}<p>{LONG}"
+    assert P.main_text(html, P.train()) == LONG
+    assert P.main_text(f"<head><title>Bridge</title>{LONG} {LONG}", P.train()) == f"{LONG} {LONG}"
+
+
 @pytest.mark.parametrize("html", [None, "", " ", "<", "<p", "<!--", "<script>x", "</div></p>", '<a title="', "<nav>Menu</nav>"])
 def test_pages_without_text(html):
     assert P.main_text(html, P.train()) in ("", "<", "<p", '<a title="')
