@@ -33,6 +33,12 @@ SIDE_ROLES = set("navigation banner contentinfo complementary search dialog aler
 SIDE_NAMES = re.compile(r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|gdpr|header|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])")
 MAIN_NAMES = re.compile(r"(?:^|[^a-z])(?:article|content|entry|main|post|story)(?![a-z])")
 
+# Least share of the text outside side matter that articles hold if they are the page's main text, and least share of a
+# page's text that stands outside side matter.
+ARTICLE_SHARE, PLAIN_SHARE = 0.2, 0.2
+# How surely something stands beside the main text: by its element or role, by a name around it, or by a name around its article.
+SURE, NAMED, ARTICLE_IN_NAMED = 3, 2, 1
+
 FEATURES = ("words", "link_density", "words_before", "links_before", "words_after", "links_after", "beside_main", "in_article", "page_has_article")
 # Labelled blocks: the features in the order above, then 1 for main text.
 LABELLED_BLOCKS = """
@@ -86,6 +92,41 @@ LABELLED_BLOCKS = """
 9 0.0 4 1.0 5 1.0 1 0 0 0
 30 0.0 20 0.0 30 0.0 1 0 0 0
 15 0.3 60 0.0 0 0.0 1 0 0 0
+3 0.0 6 1.0 60 0.0 0 0 0 1
+4 0.0 50 0.0 45 0.0 0 0 0 1
+5 1.0 60 0.0 3 1.0 0 0 0 0
+6 1.0 3 1.0 60 0.0 0 0 0 0
+3 1.0 0 0.0 55 0.0 0 0 0 0
+12 0.9 40 0.0 45 0.0 0 0 0 0
+5 1.0 60 0.0 0 0.0 0 0 0 0
+25 0.9 50 0.0 40 0.0 0 0 0 0
+3 1.0 8 0.0 2 1.0 0 0 0 0
+2 0.0 30 0.0 3 1.0 0 0 0 1
+7 0.0 50 0.0 2 1.0 0 0 0 1
+4 0.0 40 0.0 6 0.0 0 0 0 1
+5 0.0 12 1.0 8 0.0 0 0 0 0
+6 0.0 2 1.0 55 0.0 0 0 0 1
+8 0.0 1 1.0 60 0.0 0 0 0 1
+3 0.0 2 1.0 50 0.0 0 0 0 1
+9 0.0 2 1.0 3 1.0 0 0 0 0
+6 0.0 8 0.3 4 1.0 0 0 0 0
+5 0.0 9 0.0 6 1.0 0 0 0 0
+8 0.0 7 0.0 5 0.0 0 0 0 0
+9 0.0 60 0.0 3 1.0 0 0 0 1
+12 0.0 35 0.0 2 1.0 0 0 0 1
+6 0.0 45 0.0 0 0.0 0 0 0 1
+2 0.0 3 0.0 2 0.0 0 0 0 0
+3 0.0 2 0.0 4 0.0 0 0 0 0
+4 0.0 0 0.0 3 0.0 0 0 0 0
+3 0.0 4 0.0 5 1.0 0 0 0 0
+8 0.0 4 1.0 3 1.0 0 0 0 0
+40 0.0 5 1.0 60 0.0 1 0 0 0
+60 0.0 40 0.0 70 0.0 1 0 0 0
+70 0.0 60 0.0 35 0.0 1 0 1 0
+12 0.0 70 0.0 50 0.0 1 1 1 0
+25 0.0 10 0.0 45 0.0 1 1 1 0
+40 0.0 50 0.0 60 0.0 0 0 1 0
+10 0.0 40 0.0 35 0.0 0 0 1 0
 """
 
 
@@ -94,7 +135,7 @@ class Blocks:
 
     def __init__(self, html: str):
         self.blocks: list[list] = []
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # tag; hidden, beside and article, each also for what is inside
+        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # tag; hidden, beside and article, each also for what is inside
         self.text, self.linked, self.links = [], 0, 0
         at = 0
         while tag := TAG.search(html, at):
@@ -125,16 +166,24 @@ class Blocks:
         _, hidden, beside, article = self.open[-1]
         main = tag in ("article", "main")
         side = tag in SIDE_TAGS and not (tag == "header" and article)  # an article's own header holds its title
+        sure = side and tag != "form"  # some pages stand in a form as a whole
         if attributes.strip():
             given = {k.lower(): (a or b or c).lower() for k, a, b, c in ATTRIBUTE.findall(attributes)}
             names = f"{given.get('class', '')} {given.get('id', '')}"
             main = main or given.get("role") in ("main", "article") or given.get("itemprop") == "articlebody"
             named = tag in ("div", "section", "td") and bool(MAIN_NAMES.search(names))
-            side = side or given.get("role") in SIDE_ROLES or (tag not in ("html", "body", "main") and bool(SIDE_NAMES.search(names)))
+            sure = sure or given.get("role") in SIDE_ROLES
+            side = side or sure or (tag not in ("html", "body", "main") and bool(SIDE_NAMES.search(names)))
             hidden = hidden or "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
             main = main or (named and not side)
         self.links += tag == "a"
-        self.open.append((tag, hidden or tag in HIDDEN_TAGS, (beside and tag != "main") or side, article or main))
+        if tag == "main":
+            beside = 0
+        elif tag == "article" and beside == NAMED and not article:
+            beside = ARTICLE_IN_NAMED
+        if side:
+            beside = max(beside, SURE if sure or article else NAMED)
+        self.open.append((tag, hidden or tag in HIDDEN_TAGS, beside, article or main))
 
     def _close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -161,12 +210,28 @@ class Blocks:
 
 
 def block_features(blocks: list[list]) -> np.ndarray:
-    """One row of FEATURES per block."""
+    """One row of FEATURES per block, of one block at least."""
     own = np.array([(b[1], b[2] / b[1]) for b in blocks], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    kinds = np.array([b[3:] for b in blocks], float).reshape(-1, 2)
-    has_article = np.full((len(blocks), 1), bool(len(kinds) and (kinds[:, 1] > kinds[:, 0]).any()), float)
-    return np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), kinds, has_article])
+    kinds = _kinds(blocks).astype(float)
+    return np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), kinds])
+
+
+def _kinds(blocks: list[list]) -> np.ndarray:
+    """Per block: beside_main, in_article, page_has_article.
+
+    Names such as "has-sidebar" can stand around a whole page, and those such
+    as "story-teaser" around a few words. Marks that leave hardly any text, or
+    articles with hardly any, don't count; words and links then decide.
+    """
+    words, beside, article = (np.array(c) for c in zip(*((b[1] - b[2], b[3], b[4]) for b in blocks), strict=True))
+    for least in (ARTICLE_IN_NAMED, NAMED, SURE):
+        side = beside >= least
+        plain, in_article = words[~side].sum(), words[~side & article].sum()
+        has_article = in_article > ARTICLE_SHARE * plain
+        if has_article or plain > PLAIN_SHARE * words.sum():
+            break
+    return np.column_stack([side, article & has_article, np.full(len(blocks), has_article)])
 
 
 class DecisionTree:

@@ -24,6 +24,22 @@ def test_pages_without_an_article_element_are_judged_by_words_and_links():
     assert P.main_text(html, P.train()) == "\n".join([LONG, f"{LONG} {LONG}", "So it goes.", LONG])
 
 
+MENU = "".join(f'<li><a href="/{i}">Topic {i}</a>' for i in range(6))
+
+
+@pytest.mark.parametrize("wrapper", ['<div class="site has-sidebar">', '<form id="page">'])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_wrappers_named_like_side_matter_keep_their_text(wrapper, element):
+    html = f"<body>{wrapper}<nav><ul>{MENU}</ul></nav><{element}><p>{LONG}</p><p>So it goes.</p><p>{LONG}</p></{element}><aside><article>{LONG}</article></aside><footer><a href=/>Home</a></footer>"
+    found = P.main_text(html, P.train()).split("\n")
+    assert found[:3] == [LONG, "So it goes.", LONG] and (element == "div" or len(found) == 3)
+
+
+def test_a_small_teaser_does_not_hide_the_text_outside_it():
+    html = f'<body><ul>{MENU}</ul><div class="story-teaser"><a href="/b">Read about the boats</a></div><h2>The new bridge</h2><div>{LONG}</div><div>So it goes.</div><div>{LONG} {LONG}</div><div>It will open in spring next year.</div><ul>{MENU}</ul>'
+    assert P.main_text(html, P.train()).split("\n") == ["The new bridge", LONG, "So it goes.", f"{LONG} {LONG}", "It will open in spring next year."]
+
+
 @pytest.mark.parametrize("begin", ["<body><article>", "<article>", "<body><noscript>Off</noscript><article>"])
 def test_a_head_ends_without_its_end_tag(begin):
     html = f"<html><head><meta charset=utf-8><title>Bridge</title><noscript><img src=x></noscript><link rel=icon>{begin}<p>{LONG}"
