@@ -105,7 +105,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     repeated rows are matched each for itself. The benchmark is searched in
     parts of bounded size, so its size only adds passes.
     """
-    passes, part, chars = [], [], 0
 
     def search(items: list[tuple[int, str]]) -> DataFrame:
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,19 +116,35 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
 
         return docs.select("doc_id", "text").mapInArrow(match, MATCHES)
 
+    return reduce(DataFrame.unionAll, map(search, _parts(benchmark)))
+
+
+def _parts(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The normalized items in parts for one pass each; a single empty part if there are none."""
+    part, chars, first = [], 0, True
     for row in benchmark.select("item_id", "text").toLocalIterator():
         if (text := normalized(row.text)).strip():
             part.append((row.item_id, text))
             chars += len(text)
         if chars >= PASS_CHARS:
-            passes.append(search(part))
-            part, chars = [], 0
-    return reduce(DataFrame.unionAll, [*passes, search(part)] if part or not passes else passes)
+            yield part
+            part, chars, first = [], 0, False
+    if part or first:
+        yield part
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns; rows that share an id go together."""
-    return docs.join(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item, with all their columns; each row is judged by its own text."""
+
+    def without(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher = Matcher(items, ERROR_RATE)
+            for batch in batches:
+                yield batch.filter(pa.array([not matcher.find(t.as_py()) for t in batch.column("text")], pa.bool_()))
+
+        return docs.mapInArrow(clean, docs.schema)
+
+    return reduce(without, _parts(benchmark), docs)
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartograph.llm.rows import row_key
 from cartograph.session import materialize
 from cartograph.sources.tables import read_table
 
@@ -65,14 +66,15 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
 
 
 def plan_mix(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """Per row of (doc_id, source, text): its size, its source's size and target, and the shards that take a copy.
+    """Per row of (doc_id, source, text): its key, its size, its source's size and target, and the shards that take a copy.
 
     Sources in code point order, null last, weigh 1, 2, 3 and so on in turn.
     Only one row per source reaches the driver. Null texts have size 0; rows
-    that repeat an id are taken alike. An empty table gives an empty plan.
+    of equal `key`, that is id, source and text, are taken alike. An empty
+    table gives an empty plan.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    sized, place = materialize(sized, "document-sizes"), F.xxhash64(F.lit(seed), "doc_id")
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key("doc_id", "source", "text").alias("key"))
+    sized, place = materialize(sized, "document-sizes"), F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("key")))
     sized = sized.withColumn("place", F.shiftrightunsigned(place, 10)).withColumn("block", F.pmod(place, F.lit(BLOCKS)).cast("int"))
 
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
@@ -98,8 +100,8 @@ def plan_mix(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFra
     blocks = blocks.select("source", "block", "block_size", "room", "source_size", "target", "repeats", "block_shards")
 
     rows = sized.alias("d").join(blocks.alias("b"), F.expr("d.source <=> b.source AND d.block = b.block")).select("d.*", *[f"b.{c}" for c in blocks.columns[2:]])
-    in_block = Window.partitionBy("source", "block").orderBy("place", "doc_id", "size")
-    fits = F.sum("size").over(in_block.rowsBetween(Window.unboundedPreceding, 0)) <= F.col("room")
+    in_block = Window.partitionBy("source", "block").orderBy("place", "doc_id", "size", "key")
+    fits = F.sum("size").over(in_block.rangeBetween(Window.unboundedPreceding, Window.currentRow)) <= F.col("room")
     copies = F.when((F.col("room") > 0) & ~fits, F.col("repeats")).otherwise(F.size("block_shards"))
     plan = rows.withColumn("shards", F.slice("block_shards", F.lit(1), copies))
 
@@ -107,18 +109,18 @@ def plan_mix(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFra
     missing = plan.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * F.size("shards"))).alias("missing"))
     off = F.abs(F.col("size") - F.col("missing"))
     spare = _join_sources(plan.where("size(shards) = repeats"), missing).where(off < F.col("missing"))
-    extra = spare.groupBy("source").agg(F.min_by("doc_id", F.struct(off, "doc_id")).alias("_extra"))
+    extra = spare.groupBy("source").agg(F.min_by("key", F.struct(off, "doc_id", "key")).alias("_extra"))
     plan = _join_sources(plan, extra, "left")
     one_more = F.array(F.pmod(F.col("place"), F.lit(shards)).cast("int"))
-    added = (F.col("doc_id") == F.col("_extra")) & (F.size("shards") == F.col("repeats"))
-    return plan.select("doc_id", "size", "source_size", "target", F.when(added, F.concat("shards", one_more)).otherwise(F.col("shards")).alias("shards"))
+    added = F.col("key").eqNullSafe(F.col("_extra")) & (F.size("shards") == F.col("repeats"))
+    return plan.select("key", "doc_id", "size", "source_size", "target", F.when(added, F.concat("shards", one_more)).otherwise(F.col("shards")).alias("shards"))
 
 
 def mix(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
     """The mixed documents, a row for each copy taken, partitioned by shard and shuffled within it."""
-    plan = plan_mix(docs, shards, seed).select("doc_id", "shards").distinct()
-    copies = docs.alias("d").join(plan.alias("p"), F.expr("d.doc_id <=> p.doc_id")).select("d.*", F.posexplode("p.shards").alias("_copy", "_shard"))
-    place = F.xxhash64(F.lit(seed + 2), "doc_id", "_copy")
+    plan = plan_mix(docs, shards, seed).select(F.col("key").alias("_key"), "shards").distinct()
+    copies = docs.withColumn("_key", row_key("doc_id", "source", "text")).join(plan, "_key").select(*docs.columns, "_key", F.posexplode("shards").alias("_copy", "_shard"))
+    place = F.xxhash64(F.lit(seed + 2), F.coalesce("doc_id", F.xxhash64("_key")), "_copy")
     return copies.repartition(shards, "_shard").sortWithinPartitions("_shard", place).select(docs.columns)
 
 

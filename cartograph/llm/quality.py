@@ -128,13 +128,15 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts, with all their columns.
+    """The documents that the classifier accepts, with all their columns; each row is judged by its own text."""
+    model = train(docs, labels)
 
-    Rows that repeat an id stay if any of them is accepted; rows without an id
-    can't be matched to their score and are left out.
-    """
-    accepted = score_quality(docs, train(docs, labels)).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(accepted, "doc_id", "left_semi").select(docs.columns)
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = np.array([text_features(t.as_py()) for t in batch.column("text")]).reshape(-1, N_FEATURES)
+            yield batch.filter(pa.array(model.score(features) >= 0.5))
+
+    return docs.mapInArrow(accept, docs.schema)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cartograph.llm.bktree import Forest
 from cartograph.llm.components import smallest_reachable
+from cartograph.llm.rows import row_key
 from cartograph.session import materialize
 from cartograph.sources.tables import read_table
 
@@ -52,14 +53,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits) of each row, the 64 bits as a signed long."""
+    """(doc_id, bits) of each row, the 64 bits as a signed long; a binary column `key` is passed on."""
+    key = ["key"] if "key" in docs.columns else []
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(bits.view(np.int64)), *map(batch.column, key)], ["doc_id", "bits", *key])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id long, bits long")
+    return docs.select("doc_id", "text", *key).mapInArrow(compute, "doc_id long, bits long" + ", key binary" * len(key))
 
 
 def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -116,11 +118,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest doc_id.
 
-    Rows that repeat a doc_id count as one document. Rows without an id can't
-    be told apart; they are left out.
+    Rows without an id come last in their group. Different texts that share an
+    id are different documents.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    key = row_key("doc_id", "text")
+    stored = materialize(fingerprints(docs.select("doc_id", "text", key.alias("key"))), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
+    distinct = materialize(stored.groupBy("bits").agg(first.alias("first")), "distinct-fingerprints")
+    roots = smallest_reachable(linked_fingerprints(distinct)).withColumnRenamed("node", "bits")
+    groups = distinct.join(roots, "bits", "left").groupBy(F.coalesce("root", "bits")).agg(F.min("first").alias("first"))
+    kept = groups.select(F.col("first.key").alias("_key"))
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -42,5 +42,5 @@ def test_groups_equal_brute_force_whatever_the_size_of_a_part(spark, monkeypatch
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, "a b c d", "p"), (1, "a b c d", "q"), (1, "a b c d", "q"), (2, None, None), (None, "z", "z")], SCHEMA)
     kept = simhash.keep_one_per_group(docs)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, None} and kept.count() == 3
     assert simhash.keep_one_per_group(docs.limit(0)).count() == 0
