@@ -22,9 +22,10 @@ from cartograph.sources.tables import read_table
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 SEED = 20
-# Blocks that a source falls into, whatever its size, and output shards.
-BLOCKS = 1024
-SHARDS = 64
+# A mix has a shard per so many words, 64 at least, and each source falls into four blocks per shard, 1024 at least.
+SHARD_WORDS = 50_000_000
+MIN_SHARDS = 64
+MIN_BLOCKS = 1024
 
 
 def word_count(text: Column) -> Column:
@@ -43,7 +44,7 @@ def share_out(sizes: list[int], weights: list[float], max_repeats: float = MAX_R
         unit = left / sum(weights[i] for i in open_)
         capped = [i for i in open_ if weights[i] * unit > max_repeats * sizes[i]]
         for i in capped or open_:
-            targets[i] = max_repeats * sizes[i] if capped else weights[i] * unit
+            targets[i] = float(max_repeats * sizes[i]) if capped else weights[i] * unit
         if not capped:
             break
         left -= sum(targets[i] for i in capped)
@@ -65,27 +66,38 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.hstack([split_quotas(taken, left_shards, rng), split_quotas(quotas - taken, shards - left_shards, rng)])
 
 
-def plan_mix(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """Per row of (doc_id, source, text): its key, its size, its source's size and target, and the shards that take a copy.
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """(doc_id, source, size, key) of each row; `key` stands for its id, source and text."""
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key("doc_id", "source", "text").alias("key"))
+    return materialize(sizes, "document-sizes")
+
+
+def shard_count(sized: DataFrame) -> int:
+    """Shards for a mix as large as all documents together."""
+    words = sized.agg(F.sum("size")).first()[0] or 0
+    return max(MIN_SHARDS, -(-words // SHARD_WORDS))
+
+
+def plan_mix(sized: DataFrame, shards: int, seed: int = SEED) -> DataFrame:
+    """Per row of `document_sizes`: its key, its size, its source's size and target, and the shards that take a copy.
 
     Sources in code point order, null last, weigh 1, 2, 3 and so on in turn.
     Only one row per source reaches the driver. Null texts have size 0; rows
     of equal `key`, that is id, source and text, are taken alike. An empty
     table gives an empty plan.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key("doc_id", "source", "text").alias("key"))
-    sized, place = materialize(sized, "document-sizes"), F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("key")))
-    sized = sized.withColumn("place", F.shiftrightunsigned(place, 10)).withColumn("block", F.pmod(place, F.lit(BLOCKS)).cast("int"))
+    spark, n_blocks, place = sized.sparkSession, max(MIN_BLOCKS, 4 * shards), F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("key")))
+    sized = sized.withColumn("place", F.shiftrightunsigned(place, 10)).withColumn("block", F.pmod(place, F.lit(n_blocks)).cast("int"))
 
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
     totals = sorted(blocks.groupBy("source").agg(F.sum("block_size")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [r[1] for r in totals]
     targets = share_out(sizes, [WEIGHTS[i % len(WEIGHTS)] for i in range(len(sizes))])
     source_rows = [(r[0], s, t, int(t // s) if s else 0, float(t % s) if s else 0.0) for r, s, t in zip(totals, sizes, targets, strict=True)]
-    sources = docs.sparkSession.createDataFrame(source_rows, "source string, source_size long, target double, repeats int, rest double")
+    sources = spark.createDataFrame(source_rows, "source string, source_size long, target double, repeats int, rest double")
 
     # Beyond the full repeats, permuted blocks fill the rest of the target; the last one gives the documents that fit.
-    # A source has at most BLOCKS blocks, so these windows stay small.
+    # A source has at most n_blocks blocks, so these windows stay small.
     by_place = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed + 1), "block"), "block")
     before = F.coalesce(F.sum("block_size").over(by_place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     blocks = _join_sources(blocks, sources).withColumn("room", F.col("rest") - before)
@@ -95,7 +107,7 @@ def plan_mix(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFra
     split = split_quotas(np.array([quotas[r[0]] for r in totals], np.int64), shards, np.random.default_rng(seed)) if totals else np.zeros((0, shards), np.int64)
     # Deal each source's quotas in an order drawn anew, so that its neighbouring blocks and copies part.
     dealt = [(r[0], np.random.default_rng([seed, i]).permutation(np.repeat(np.arange(shards), split[i])).tolist()) for i, r in enumerate(totals)]
-    dealt = docs.sparkSession.createDataFrame(dealt, "source string, dealt array<int>")
+    dealt = spark.createDataFrame(dealt, "source string, dealt array<int>")
     blocks = _join_sources(blocks, dealt).withColumn("block_shards", F.slice("dealt", F.col("first").cast("int") + 1, F.col("copies")))
     blocks = blocks.select("source", "block", "block_size", "room", "source_size", "target", "repeats", "block_shards")
 
@@ -116,17 +128,20 @@ def plan_mix(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFra
     return plan.select("key", "doc_id", "size", "source_size", "target", F.when(added, F.concat("shards", one_more)).otherwise(F.col("shards")).alias("shards"))
 
 
-def mix(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
+def mix(docs: DataFrame, shards: int | None = None, seed: int = SEED) -> DataFrame:
     """The mixed documents, a row for each copy taken, partitioned by shard and shuffled within it."""
-    plan = plan_mix(docs, shards, seed).select(F.col("key").alias("_key"), "shards").distinct()
-    copies = docs.withColumn("_key", row_key("doc_id", "source", "text")).join(plan, "_key").select(*docs.columns, "_key", F.posexplode("shards").alias("_copy", "_shard"))
+    sized = document_sizes(docs)
+    shards = shards or shard_count(sized)
+    plan = plan_mix(sized, shards, seed).select(F.col("key").alias("_key"), F.col("shards").alias("_shards")).distinct()
+    copies = docs.withColumn("_key", row_key("doc_id", "source", "text")).join(plan, "_key").select(*docs.columns, "_key", F.posexplode("_shards").alias("_copy", "_shard"))
     place = F.xxhash64(F.lit(seed + 2), F.coalesce("doc_id", F.xxhash64("_key")), "_copy")
-    return copies.repartition(shards, "_shard").sortWithinPartitions("_shard", place).select(docs.columns)
+    return copies.repartitionById(shards, F.col("_shard")).sortWithinPartitions("_shard", place).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
-    plan = plan_mix(read_table(spark, root, "documents"))
+    sized = document_sizes(read_table(spark, root, "documents"))
+    plan = plan_mix(sized, shard_count(sized))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 

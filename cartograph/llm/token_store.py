@@ -40,8 +40,9 @@ class WordEncoder:
 
     Right for tokenizers that lower-case texts and drop white space: there the
     ids of a text are those of its words in order. Its split pattern names the
-    pieces of a word, and a suffix marks the last id of a piece. An end id
-    closes each text.
+    pieces of a word, and a suffix marks the last id of a piece. Texts that hold
+    an added token such as <|endoftext|>, in any case, are encoded whole. An end
+    id closes each text.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -49,6 +50,7 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer_json), end_id
+        self.whole = Tokenizer.from_str(tokenizer_json)
         self.normalize = self.tokenizer.normalizer.normalize_str
         self.tokenizer.normalizer = normalizers.Sequence([])
         config = json.loads(tokenizer_json)
@@ -56,6 +58,7 @@ class WordEncoder:
         vocabulary = config["model"]["vocab"]
         self.ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_piece[[i for token, i in vocabulary.items() if token.endswith(config["model"]["end_of_word_suffix"])]] = True
+        self.added = "|".join(regex.escape(t["content"].lower()) for t in config.get("added_tokens", []))
         self.forget()
 
     def forget(self) -> None:
@@ -64,7 +67,20 @@ class WordEncoder:
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many belong to each text; `texts` holds no nulls."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        lower = pc.ascii_lower(texts)
+        special = pc.match_substring_regex(lower, self.added) if self.added else None
+        if special is None or not pc.any(special).as_py():
+            return self._encode_words(lower)
+        ids, counts = self._encode_words(pc.if_else(special, "", lower))
+        rows = np.flatnonzero(special.to_numpy(zero_copy_only=False))
+        parts = [np.array(self.whole.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint32) for i in rows]
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        ids = np.insert(ids, np.repeat(np.cumsum(counts)[rows] - 1, lengths), np.concatenate(parts))
+        counts[rows] += lengths
+        return ids, counts
+
+    def _encode_words(self, lower: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(lower)
         words = pc.dictionary_encode(split.flatten())
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.numbers) + len(distinct) > REMEMBERED_WORDS:
@@ -80,7 +96,6 @@ class WordEncoder:
         return np.insert(ids, ends, self.end_id), np.diff(ends, prepend=0) + 1
 
     def _learn(self, words: list[str]) -> None:
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
         all_ids, lengths = [self.ids], [self.length]
         for at in range(0, len(words), 1000):  # one call for many words; each has a known number of pieces
             text = " ".join(words[at : at + 1000])
@@ -97,6 +112,7 @@ class WordEncoder:
                 lengths.append(np.fromiter(map(len, parts), np.int64, len(parts)))
         self.ids, self.length = np.concatenate(all_ids), np.concatenate(lengths)
         self.first = np.cumsum(self.length) - self.length
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)

@@ -2,7 +2,7 @@ from collections import Counter
 
 from cartograph.llm import quality
 from cartograph.llm.decontamination import drop_contaminated
-from cartograph.llm.mixing import mix, plan_mix
+from cartograph.llm.mixing import document_sizes, mix, plan_mix
 from cartograph.llm.simhash import keep_one_per_group
 
 SCHEMA = "doc_id long, source string, text string"
@@ -29,7 +29,7 @@ def test_each_row_is_searched_for_benchmark_items(spark):
 
 def test_each_row_is_taken_as_often_as_planned(spark):
     docs = spark.createDataFrame([(i % 50 if i % 5 else None, "abc"[i % 3], text(i)) for i in range(300)], SCHEMA)
-    planned = {bytes(r.key): len(r.shards) for r in plan_mix(docs).collect()}
+    planned = {bytes(r.key): len(r.shards) for r in plan_mix(document_sizes(docs), 64).collect()}
     taken = Counter((r.doc_id, r.source, r.text) for r in mix(docs).collect())
     assert len(planned) == 300 and sorted(taken.values()) == sorted(n for n in planned.values() if n)
 

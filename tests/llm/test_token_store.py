@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -41,6 +42,19 @@ def test_shards_hold_the_tokenizer_ids_in_document_order(spark):
     assert ids[1] == [2] and len(ids[9]) == 3001
 
 
+def test_texts_with_added_tokens_keep_their_ids():
+    """Random made-up texts, some with an added token within a word or in capitals."""
+    with open(TOKENIZER, encoding="utf-8") as source:
+        encoder = token_store.WordEncoder(source.read(), end_id=2)
+    rng = np.random.default_rng(4)
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end", "oftext|>", "word", "It's", " ", "\n", "é", "12"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(500)] + ["<|endoftext|>", ""]
+    ids, counts = encoder.encode(pa.array(texts))
+    whole = Tokenizer.from_file(TOKENIZER)
+    wanted = [whole.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == wanted
+
+
 def test_prepared_order_is_kept_with_repeated_documents(spark):
     docs = spark.createDataFrame([(5, "b", 0), (3, "a", 0), (5, "b", 0)], SCHEMA).coalesce(1)
     rows = token_store.tokenize_corpus(spark, docs).collect()
