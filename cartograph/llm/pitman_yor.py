@@ -35,8 +35,8 @@ PARENT_DISCOUNT, PARENT_CONCENTRATION = 0.7, 1.0
 # Sweeps before the first sample, and samples that predictions are averaged over.
 BURN_IN, SAMPLES, SEED = 2, 4, 11
 # Tokens that a chunk and that a range of hashes hold, about.
-CHUNK_TOKENS = 6_000_000
-RANGE_TOKENS = 4_000_000
+CHUNK_TOKENS = 3_000_000
+RANGE_TOKENS = 2_000_000
 # No word holds a line break, so it can stand for the end of a text, and for what is before its first word.
 END = b"\n"
 
@@ -199,8 +199,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         _, a, b, pair = chunk.pairs()
         count, parent = chunk.by_word(words)[:, 0], chunk.by_word(parent)
         word = (parent[:, SAMPLES:] + unseen) / (PARENT_CONCENTRATION + customers)
-        backed_off = ((CONCENTRATION + DISCOUNT * parent[a, :SAMPLES]) * word[b]).mean(axis=1)
-        probability = (pairs[:, 0] + backed_off) / (CONCENTRATION + count[a])
+        probability = pairs[:, 0].astype(np.float64)
+        for s in range(SAMPLES):
+            probability += (CONCENTRATION + DISCOUNT * parent[a, s]) * word[b, s] / SAMPLES
+        probability /= CONCENTRATION + count[a]
         starts = np.cumsum(chunk.lengths) - chunk.lengths
         per_token = [count[chunk.tokens] > 0, np.log10(base(count))[chunk.tokens], np.log10(probability)[pair]]
         known, base_score, model = (np.add.reduceat(v.astype(np.float64), starts) for v in per_token)
