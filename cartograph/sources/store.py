@@ -59,7 +59,7 @@ class Store:
     def load_partitioned(self, name: str, schema: T.StructType | str, datasets: str | list[str] | None = None) -> DataFrame:
         """The stored rows, of some datasets only if asked; no rows if nothing is stored."""
         empty = self.spark.createDataFrame([], schema)
-        if not _exists(self.spark, self.path(name)):
+        if not exists(self.spark, self.path(name)):
             return empty
         df = self.spark.read.schema(empty.schema).parquet(self.path(name))
         if datasets is not None:
@@ -74,7 +74,7 @@ class Store:
 
     def empty(self, *parts: str) -> None:
         """Leave a stored table, if there is one, without rows."""
-        if _exists(self.spark, self.path(*parts)):
+        if exists(self.spark, self.path(*parts)):
             self.spark.createDataFrame([], "nothing boolean").write.mode("overwrite").parquet(self.path(*parts))
 
     def save_profiles(self, profile: DataFrame) -> None:
@@ -111,21 +111,21 @@ class Store:
         return self.spark.read.schema(schema).json(version)
 
 
-def _jvm_fs(spark: SparkSession, path: str):
+def jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _jvm_fs(spark, path)
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = jvm_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def _pointers(spark: SparkSession, path: str) -> list[str]:
     """Paths of the numbered pointer files, oldest first."""
-    fs, hpath = _jvm_fs(spark, path + "-*")
+    fs, hpath = jvm_fs(spark, path + "-*")
     return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
 
 
@@ -136,11 +136,11 @@ def _write_pointer(spark: SparkSession, path: str, target: str) -> None:
     """
     found = _pointers(spark, path)
     number = int(found[-1].rsplit("-", 1)[1]) + 1 if found else 0
-    fs, tmp = _jvm_fs(spark, f"{path}.tmp-{uuid.uuid4().hex[:8]}")
+    fs, tmp = jvm_fs(spark, f"{path}.tmp-{uuid.uuid4().hex[:8]}")
     out = fs.create(tmp, True)
     out.write(bytearray(target.encode("utf-8")))
     out.close()
-    if not fs.rename(tmp, _jvm_fs(spark, f"{path}-{number:012d}")[1]):
+    if not fs.rename(tmp, jvm_fs(spark, f"{path}-{number:012d}")[1]):
         raise OSError(f"another run published {path} at the same time")
 
 
@@ -148,7 +148,7 @@ def _read_pointer(spark: SparkSession, path: str) -> str | None:
     found = _pointers(spark, path)
     if not found:
         return None
-    fs, hpath = _jvm_fs(spark, found[-1])
+    fs, hpath = jvm_fs(spark, found[-1])
     stream = fs.open(hpath)
     reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
     line = reader.readLine()

@@ -6,10 +6,9 @@ micro-batch inside `foreachBatch`.
 
 Lateness is exact per row: a post is late when its `created_at` is more than
 the allowed lateness before the largest `created_at` among posts received
-strictly earlier. The running maximum is computed without a global sort:
-arrival times are cut into one-second chunks, each chunk's maximum is
-prefix-maximized over the (small, fixed-size) chunk table, and only rows of one
-chunk are ordered together.
+strictly earlier. The running maximum is computed without a global sort, in
+three levels: over the arrival times of one second, over the seconds of one
+block of about an hour, and over the few blocks. No task orders more than that.
 
 Windows are counted from two-second panes: mentions are first counted per
 (pane, tag) with a map-side partial aggregate, and only those counts are
@@ -25,11 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartograph.sources.store import exists, jvm_fs
+
 SLIDE_SECONDS = 2
 WINDOW_LENGTHS = (10, 60)
 LATENESS_SECONDS = 60
 TOP = 10
 CHUNK_SECONDS = 1
+BLOCK_CHUNKS = 4096
 
 TREND_SCHEMA = T.StructType(
     [
@@ -71,23 +73,21 @@ def late_flags(posts: DataFrame, prior_horizon: Column | None = None, lateness:
     `prior_horizon` is the horizon carried in from earlier input (a stream's previous batches).
     """
     chunk = F.floor(_micros(F.col("received_at")) / F.lit(CHUNK_SECONDS * 1_000_000)).cast("bigint")
-    rows = posts.withColumn("_chunk", chunk)
-    per_arrival = rows.groupBy("_chunk", "received_at").agg(F.max("created_at").alias("_arrival_max"))
-    within = Window.partitionBy("_chunk").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    per_arrival = per_arrival.withColumn("_within", F.max("_arrival_max").over(within))
-    # One row per chunk of arrival time: a fixed number for a fixed time span.
-    chunks = rows.groupBy("_chunk").agg(F.max("created_at").alias("_chunk_max"))
-    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_before", F.max("_chunk_max").over(before)).select("_chunk", "_before")
-    horizon = F.greatest(F.col("_within"), F.col("_before"))
-    if prior_horizon is not None:
-        horizon = F.greatest(horizon, prior_horizon)
-    flagged = (
-        rows.join(per_arrival.select("_chunk", "received_at", "_within"), ["_chunk", "received_at"])
-        .join(F.broadcast(chunks), "_chunk")
-        .withColumn("horizon", horizon)
-        .drop("_chunk", "_within", "_before")
+    arrivals = posts.groupBy("received_at").agg(F.max("created_at").alias("_0")).withColumn("_chunk", chunk)
+    arrivals = arrivals.withColumn("_block", F.floor(F.col("_chunk") / BLOCK_CHUNKS))
+    chunks = arrivals.groupBy("_block", "_chunk").agg(F.max("_0").alias("_1"))
+    blocks = chunks.groupBy("_block").agg(F.max("_1").alias("_2"))
+
+    def before(value: str, order: str, *within: str) -> Column:
+        return F.max(value).over(Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)).alias(value)
+
+    horizons = (
+        arrivals.select("received_at", "_chunk", before("_0", "received_at", "_chunk"))
+        .join(chunks.select("_block", "_chunk", before("_1", "_chunk", "_block")), "_chunk")
+        .join(blocks.select("_block", before("_2", "_block")), "_block")  # some twenty rows per day
     )
+    horizon = F.greatest("_0", "_1", "_2", *([] if prior_horizon is None else [prior_horizon]))
+    flagged = posts.join(horizons.select("received_at", horizon.alias("horizon")), "received_at").select(*posts.columns, "horizon")
     late = F.coalesce(_micros(F.col("horizon")) - _micros(F.col("created_at")) > F.lit(lateness * 1_000_000), F.lit(False))
     return flagged.withColumn("late", late)
 
@@ -172,6 +172,10 @@ class TrendStream:
     A window is complete once the horizon minus the allowed lateness reaches its
     end: every later post in it would be late. `finish` flushes the windows left
     open when a bounded input has been fully read.
+
+    A batch reads the state of the one before it alone, so older horizons and
+    open windows that this object wrote are removed as it goes on. `trends` is
+    written last and once per batch, in one file, so other streams can read it.
     """
 
     def __init__(self, root: str, lengths: Iterable[int] = WINDOW_LENGTHS, slide: int = SLIDE_SECONDS,
@@ -182,6 +186,7 @@ class TrendStream:
         self.lateness = lateness
         self.top = top
         self.keywords = tuple(keywords)
+        self._states: list[int] = []  # batches whose state this object wrote and hasn't removed
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -194,9 +199,7 @@ class TrendStream:
 
     def _last_batch(self, spark: SparkSession) -> int | None:
         fs_path = self.path("horizon")
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(fs_path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hpath = jvm_fs(spark, fs_path)
         if not fs.exists(hpath):
             return None
         ids = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(hpath) if s.getPath().getName().startswith("batch_id=")]
@@ -205,8 +208,22 @@ class TrendStream:
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(name, f"batch_id={batch_id}"))
 
+    def _publish(self, trends: DataFrame, batch_id: int) -> None:
+        """Write a batch's ranking: the top tags of the windows it completed, so one small file."""
+        self._write(trends.coalesce(1), "trends", batch_id)
+
+    def _forget(self, spark: SparkSession, before: int) -> None:
+        """Remove the state of earlier batches that was written here."""
+        for batch_id in [b for b in self._states if b < before]:
+            for name in ("open", "horizon"):
+                fs, path = jvm_fs(spark, self.path(name, f"batch_id={batch_id}"))
+                fs.delete(path, True)
+            self._states.remove(batch_id)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if exists(spark, self.path("trends", f"batch_id={batch_id}", "_SUCCESS")):
+            return  # finished before a restart
         batch = keyword_filter(batch, self.keywords)
         prev = self._state(spark, "horizon", batch_id - 1, "horizon_us bigint").collect()
         prev_us = prev[0]["horizon_us"] if prev else None
@@ -221,11 +238,13 @@ class TrendStream:
         merged = open_prev.unionByName(panes).groupBy("pane", "tag").agg(F.sum("n").alias("n")).persist()
         prev_wm = prev_us / 1e6 - self.lateness if prev_us is not None else None
         wm = horizon_us / 1e6 - self.lateness if horizon_us is not None else None
-        self._write(self._complete(merged, prev_wm, wm), "trends", batch_id)
         longest = max(self.lengths)
         still_open = merged if wm is None else merged.where(F.col("pane") + longest > wm)
         self._write(still_open, "open", batch_id)
-        self._write(spark.createDataFrame([(horizon_us,)], "horizon_us bigint"), "horizon", batch_id)
+        self._write(spark.createDataFrame([(horizon_us,)], "horizon_us bigint").coalesce(1), "horizon", batch_id)
+        self._publish(self._complete(merged, prev_wm, wm), batch_id)
+        self._states.append(batch_id)
+        self._forget(spark, before=batch_id - 1)
         flagged.unpersist()
         merged.unpersist()
 
@@ -253,11 +272,11 @@ class TrendStream:
         prev_us = prev[0]["horizon_us"] if prev else None
         after = prev_us / 1e6 - self.lateness if prev_us is not None else None
         panes = self._state(spark, "open", last, "pane bigint, tag string, n bigint")
-        self._write(self._complete(panes, after, None), "trends", last + 1)
         self._write(spark.createDataFrame([(prev_us,)], "horizon_us bigint"), "horizon", last + 1)
         self._write(panes.limit(0), "open", last + 1)
         empty = "post_id bigint, created_at timestamp, received_at timestamp, lateness_seconds double"
         self._write(spark.createDataFrame([], empty), "quarantine", last + 1)
+        self._publish(self._complete(panes, after, None), last + 1)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
         """Start the query: each micro-batch goes through `process`; progress is checkpointed."""

@@ -1,5 +1,8 @@
 import datetime as dt
+import os
+import random
 
+from cartograph.session import scratch_folder
 from cartograph.streaming import trends as W
 
 T0 = dt.datetime(2024, 6, 1, 18, 0, 0)
@@ -48,3 +51,26 @@ def test_keyword_filter(spark):
     kept = {r["post_id"] for r in W.keyword_filter(_posts(spark, rows), ["rain"]).collect()}
     assert kept == {1, 2}
     assert W.keyword_filter(_posts(spark, rows), []).count() == 4
+
+
+def test_lateness_over_days_matches_brute_force(spark, monkeypatch):
+    """Made-up arrivals over two days, with small blocks so that each level of the running maximum counts."""
+    monkeypatch.setattr(W, "BLOCK_CHUNKS", 16)
+    rng = random.Random(9)
+    received = sorted(rng.choice([rng.randint(0, 40), rng.randint(0, 172_800)]) + rng.random() for _ in range(300))
+    rows = [(i, r - rng.choice([0, 1, 59, 61, 5000]), r, "#x") for i, r in enumerate(received)]
+    flagged = W.late_flags(_posts(spark, rows)).collect()
+    assert len(flagged) == 300 and {r["post_id"] for r in flagged if r["late"]} == _brute_force_late(rows)
+
+
+def test_old_state_of_a_stream_is_removed(spark):
+    stream = W.TrendStream(scratch_folder(spark, "trend-state"))
+    for batch in range(6):
+        rows = [(k, 100 * batch + k, 100 * batch + k + 1, f"#t{k % 3}") for k in range(50)]
+        stream.process(_posts(spark, rows), batch)
+        stream.process(_posts(spark, rows), batch)  # a batch that comes again after a restart
+    stream.finish(spark)
+    assert sorted(os.listdir(stream.path("open"))) == sorted(os.listdir(stream.path("horizon"))) == ["batch_id=4", "batch_id=5", "batch_id=6"]
+    every = [(100 * b + k, 100 * b + k, 100 * b + k + 1, f"#t{k % 3}") for b in range(6) for k in range(50)]
+    batch = W.trending(_posts(spark, every)).select(*[f.name for f in W.TREND_SCHEMA.fields])
+    assert sorted(stream.trends(spark).collect()) == sorted(batch.collect())
