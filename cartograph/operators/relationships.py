@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartograph.operators.correlations import wide_correlations
 from cartograph.operators.profiling import CATEGORICAL_THRESHOLD, DATE_SUFFIX, _quoted
 
 CORRELATION_THRESHOLD = 0.9
@@ -123,6 +124,10 @@ def overlap_edges(overlap: DataFrame, threshold: float = OVERLAP_THRESHOLD, kind
     return kept.select(*cols)
 
 
+# Beyond so many columns, naming every pair in one aggregate is too much for a query.
+WIDE_COLUMNS = 60
+
+
 def correlation_columns(profile: DataFrame, tables: Mapping[str, DataFrame], categorical_threshold: float = CATEGORICAL_THRESHOLD) -> dict[str, list[str]]:
     """Per dataset, its original numeric columns that are not categorical, in table order."""
     non_categorical = {
@@ -152,6 +157,11 @@ def correlation_matrix(tables: Mapping[str, DataFrame], columns: Mapping[str, li
         if len(cols) < 2:
             continue
         filled = df.select(*[F.coalesce(_quoted(c).cast("double"), F.lit(na_value)).alias(f"x{i}") for i, c in enumerate(cols)])
+        if len(cols) > WIDE_COLUMNS:
+            names = F.array(*[F.lit(c) for c in cols])
+            found = wide_correlations(filled).select(F.lit(name).alias("dataset"), names[F.col("i")].alias("col1"), names[F.col("j")].alias("col2"), "r")
+            parts.append(found)
+            continue
         aggs = [F.var_samp(f"x{i}").alias(f"v{i}") for i in range(len(cols))]
         pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
         aggs += [F.covar_samp(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i, j in pairs]
