@@ -308,6 +308,18 @@ def align_by_day_and_place(spark: SparkSession, root: str) -> DataFrame:
     return count_by_day_and_place({"permits": (t["permits"], "issued_on", "site_location"), "inspections": (t["inspections"], "inspected", "point")})
 
 
+def link_by_place(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest permit within 50 m of each inspection, by coordinates alone."""
+    from cartograph.functions.geo import parse_point
+    from cartograph.operators.places import nearest_places
+
+    t = read_tables(spark, root, ["permits", "inspections"])
+    rows = t["inspections"].select(F.col("inspection_id").alias("id"), parse_point(F.col("point")).alias("p")).select("id", "p.*")
+    places = t["permits"].select(F.col("permit_no").alias("name"), parse_point(F.col("site_location")).alias("p")).select("name", "p.*")
+    found = nearest_places(rows, places, metres=50)
+    return found.select(F.col("id").alias("inspection_id"), F.col("name").alias("permit_no"), F.col("metres").alias("distance_m"), F.col("near").alias("permits_near"))
+
+
 # Graph -------------------------------------------------------------------------------
 
 
@@ -526,6 +538,31 @@ def aggregate_features(spark: SparkSession, root: str) -> DataFrame:
     return agg(_training(spark, root)["web_sessions"], "user_id", ["secs_elapsed"])
 
 
+def aggregate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """What each user did, how often and for how long."""
+    from cartograph.operators.features import aggregate_by_category as by_category
+
+    categories = ["action", "action_type", "action_detail", "device_type"]
+    return by_category(read_tables(spark, root, ["web_sessions"])["web_sessions"], "user_id", categories, ["secs_elapsed"])
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per repair what its machine's readings and repairs before that day tell."""
+    from cartograph.functions.dates import parse_day
+    from cartograph.operators.history import known_before
+
+    t = read_tables(spark, root, ["repair_orders", "machine_readings"])
+    repairs = t["repair_orders"].select("order_no", F.col("machine").alias("key"), parse_day(F.col("opened_on")).alias("day"), "labour_hours")
+    readings = t["machine_readings"].select(F.col("unit_id").alias("key"), F.to_date("read_at").alias("day"), "read_at", "vibration", "heat")
+    seen = known_before(repairs, readings, ["vibration", "heat"], latest=["read_at", "vibration"]).withColumnRenamed("events", "readings").drop("last_day")
+    earlier = known_before(repairs, repairs, ["labour_hours"]).withColumnRenamed("events", "earlier_repairs")
+    joined = repairs.join(seen, ["key", "day"], "left").join(earlier, ["key", "day"], "left")
+    return joined.select(
+        "order_no", "day", F.coalesce("readings", F.lit(0)).alias("readings"), "last_read_at", "last_vibration", "avg_vibration", "avg_heat",
+        F.coalesce("earlier_repairs", F.lit(0)).alias("earlier_repairs"), "avg_labour_hours", F.datediff("day", "last_day").alias("days_since_repair"),
+    )
+
+
 def join_features(spark: SparkSession, root: str) -> DataFrame:
     from cartograph.operators import features as FT
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.ml.feature import StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +40,12 @@ def aggregate_features(side: DataFrame, key: str, measures: Iterable[str]) -> Da
     Map-side partial aggregation keeps a heavy key (one account with a large share of
     rows) from moving more than one partial row per partition.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for m in measures:
-        c = _quoted(m).cast("double")
-        aggs += [F.avg(c).alias(f"avg_{m}"), F.sum(c).alias(f"sum_{m}"), F.min(c).alias(f"min_{m}"), F.max(c).alias(f"max_{m}")]
-    return side.where(_quoted(key).isNotNull()).groupBy(_quoted(key).alias(key)).agg(*aggs)
+    return aggregate_by_category(side, key, [], measures)
+
+
+def _measure_aggregates(measures: Iterable[str]) -> list[Column]:
+    each = [(m, _quoted(m).cast("double")) for m in measures]
+    return [f(c).alias(f"{name}_{m}") for m, c in each for name, f in (("avg", F.avg), ("sum", F.sum), ("min", F.min), ("max", F.max))]
 
 
 def join_features(main: DataFrame, main_id: str, side: DataFrame, side_id: str, prefix: str) -> DataFrame:
@@ -149,3 +151,26 @@ def slot_cardinality(df: DataFrame, array_column: str, categorical_limit: int =
     slots = df.select(F.posexplode(array_column).alias("slot", "value"))
     counts = slots.groupBy("slot").agg(F.count_distinct("value").alias("n_values"))
     return counts.select(F.col("slot").cast("int").alias("slot"), "n_values", (F.col("n_values") <= categorical_limit).alias("is_categorical"))
+
+
+def aggregate_by_category(side: DataFrame, key: str, categories: Iterable[str], measures: Iterable[str]) -> DataFrame:
+    """The finer grain: one row per non-null key and combination of categories, with the figures of `aggregate_features`.
+
+    A null category is a group of its own. Figures add up to those per key.
+    """
+    groups = [_quoted(c).alias(c) for c in (key, *categories)]
+    return side.where(_quoted(key).isNotNull()).groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"), *_measure_aggregates(measures))
+
+
+def hashed_categories(side: DataFrame, key: str, categories: Iterable[str], slots: int = 256) -> DataFrame:
+    """One row per non-null key with a vector that counts its categories, each hashed to one of `slots` places.
+
+    Main rows stay single when this is joined to them, and the vector's size
+    doesn't depend on how many categories there are.
+    """
+    names = [F.array(F.lit(c), F.coalesce(_quoted(c).cast("string"), F.lit("\u0000"))) for c in categories]
+    each = side.where(_quoted(key).isNotNull()).select(_quoted(key).alias(key), F.explode(F.array(*names)).alias("_category"))
+    counts = each.groupBy(key, F.pmod(F.xxhash64("_category"), F.lit(slots)).cast("int").alias("_slot")).agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    by_slot = counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_slot", "_n"))).alias("_by_slot"))
+    values = F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), lambda i: F.coalesce(F.try_element_at("_by_slot", i), F.lit(0.0)))
+    return by_slot.select(key, array_to_vector(values).alias("categories"))
