@@ -9,6 +9,7 @@ The tree is trained on a small table of labelled blocks each time.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -137,10 +138,13 @@ class Blocks:
         self.blocks: list[list] = []
         self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # tag; hidden, beside and article, each also for what is inside
         self.text, self.linked, self.links = [], 0, 0
-        at = 0
-        while tag := TAG.search(html, at):
+        self.depth = Counter()  # open elements by tag
+        # Nothing after the last > is a tag; looking for its end from every < would take forever.
+        at, last = 0, html.rfind(">") + 1
+        while tag := TAG.search(html, at, last):
             self._add(html[at : tag.start()])
-            at = tag.end()
+            unclosed = tag[0].startswith("<!--") and not tag[0].endswith("-->")
+            at = len(html) if unclosed else tag.end()
             closing, name, attributes = tag[1] or tag[4], (tag[2] or tag[5] or "").lower(), tag[3] or tag[6] or ""
             if closing:
                 self._close(name)
@@ -162,7 +166,7 @@ class Blocks:
         if tag in VOID_TAGS:
             return
         if tag in OPTIONAL_END_TAGS and self.open[-1][0] == tag:
-            self.open.pop()
+            self.depth[self.open.pop()[0]] -= 1
         _, hidden, beside, article = self.open[-1]
         main = tag in ("article", "main")
         side = tag in SIDE_TAGS and not (tag == "header" and article)  # an article's own header holds its title
@@ -183,13 +187,15 @@ class Blocks:
             beside = ARTICLE_IN_NAMED
         if side:
             beside = max(beside, SURE if sure or article else NAMED)
+        self.depth[tag] += 1
         self.open.append((tag, hidden or tag in HIDDEN_TAGS, beside, article or main))
 
     def _close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
-        if any(tag == element[0] for element in self.open):
+        if self.depth[tag]:
             while closed := self.open.pop()[0]:
+                self.depth[closed] -= 1
                 self.links -= closed == "a"
                 if closed == tag:
                     break

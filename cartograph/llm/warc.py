@@ -4,11 +4,14 @@ Each record is a gzip member of its own whose header states the member's length
 (the skip-length field of the WARC format), so a reader inflates a record's
 headers first and jumps over the rest of records that it doesn't want. Filters
 on record_type and target_uri reach the reader, and a schema without `payload`
-leaves all payloads packed.
+leaves all payloads packed. Archives that other programs wrote can be read too,
+packed without such headers or not packed at all; there, unwanted payloads are
+passed over in order.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import uuid
@@ -27,6 +30,9 @@ from cartograph.sources.tables import read_table
 
 SCHEMA = "record_id string, record_type string, target_uri string, record_date string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 SUFFIX = ".warc.gz"
+READABLE = (".warc.gz", ".warc")
+# Start of a gzip member with an extra field, which holds the skip length.
+WITH_EXTRA = b"\x1f\x8b\x08\x04"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # A file is closed beyond this size, and a reading task takes files up to this size together.
 FILE_BYTES = 256_000_000
@@ -67,7 +73,7 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> Sequence[InputPartition]:
         """Whole files, small ones together; the writer bounds the size of a file."""
         tasks, size = [[]], 0
-        for path, length in files.sizes(self.folder, SUFFIX):
+        for path, length in files.sizes(self.folder, READABLE):
             if size and size + length > TASK_BYTES:
                 tasks.append([])
                 size = 0
@@ -120,6 +126,10 @@ class WarcWriter(DataSourceArrowWriter):
         for path in (p for m in messages if m for p in m.paths):
             files.move(path, f"{self.folder}/{path.rsplit('/', 1)[1]}")
 
+    def abort(self, messages: list[WriterCommitMessage | None]) -> None:
+        for path in (p for m in messages if m for p in m.paths):
+            files.remove(path)
+
 
 class WrittenFiles(WriterCommitMessage):
     def __init__(self, paths: list[str]):
@@ -158,11 +168,13 @@ def pack_record(row: dict) -> bytes:
 
 
 def read_records(source: io.RawIOBase, accepts, with_payload: bool) -> Iterator[dict]:
-    """Yield the headers of accepted records and, if wanted, their payloads; other members are skipped packed."""
+    """Yield the headers of accepted records and, if wanted, their payloads; where members state their length, others are skipped packed."""
     at = 0
     while start := source.read(24):
-        if start[:4] != b"\x1f\x8b\x08\x04" or start[12:14] != b"sl":
-            raise ValueError("each record must be a gzip member with a skip length")
+        if start[:4] != WITH_EXTRA or start[12:14] != b"sl":
+            source.seek(at)
+            yield from _read_in_order(gzip.GzipFile(fileobj=source) if start[:2] == WITH_EXTRA[:2] else source, accepts, with_payload)
+            return
         size = int.from_bytes(start[16:20], "little")
         unpack, text = zlib.decompressobj(-15), b""
         left = size - 32
@@ -171,7 +183,7 @@ def read_records(source: io.RawIOBase, accepts, with_payload: bool) -> Iterator[
             left -= len(part)
             text += unpack.decompress(part)
         warc, http, body = text.split(b"\r\n\r\n", 2)
-        record = _headers(warc, http)
+        record = _headers(warc.split(b"\r\n"), http.split(b"\r\n"))
         if accepts(record):
             if with_payload and record["record_type"] != "revisit":
                 body += unpack.decompress(source.read(left)) + unpack.flush()
@@ -181,16 +193,62 @@ def read_records(source: io.RawIOBase, accepts, with_payload: bool) -> Iterator[
         source.seek(at)
 
 
-def _headers(warc: bytes, http: bytes) -> dict:
-    fields, response = (dict(line.split(": ", 1) for line in part.decode("utf-8").split("\r\n")[1:]) for part in (warc, http))
+def _read_in_order(source: io.RawIOBase, accepts, with_payload: bool) -> Iterator[dict]:
+    """Records of any kind from an unpacked stream."""
+    text = io.BufferedReader(source, 1 << 20)
+    while line := text.readline():
+        if not line.strip():
+            continue  # between records
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"not a WARC record: {line[:40]!r}")
+        warc, http = _until_blank(text), []
+        left = int(_fields(warc)["content-length"])
+        if _fields(warc).get("content-type", "").startswith("application/http"):
+            http = _until_blank(text, left)
+            left -= sum(map(len, http))
+        record = _headers([b"", *warc], http, left)
+        wanted = accepts(record)
+        if wanted and with_payload and record["record_type"] != "revisit":
+            record["payload"] = text.read(left)
+            left = 0
+        while left > 0:
+            left -= len(text.read(min(left, 1 << 20))) or left
+        if wanted:
+            yield record
+
+
+def _until_blank(source: io.RawIOBase, most: int | None = None) -> list[bytes]:
+    """Header lines with the blank line that ends them, of `most` bytes together."""
+    lines = []
+    while (most is None or most > 0) and (line := source.readline() if most is None else source.readline(most)):
+        lines.append(line)
+        most = None if most is None else most - len(line)
+        if not line.strip():
+            break
+    return lines
+
+
+def _fields(lines: list[bytes]) -> dict[str, str]:
+    """Header fields by lower-case name."""
+    named = (line.decode("utf-8", "replace").partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, colon, value in named if colon}
+
+
+def _headers(warc: list[bytes], http: list[bytes], payload_bytes: int | None = None) -> dict:
+    """A record's columns from the lines of its headers. A revisit has no payload, but may state its length."""
+    fields, response = _fields(warc[1:]), _fields(http[1:])
+    kind = fields.get("warc-type")
+    if payload_bytes is None or (kind == "revisit" and response.get("content-length", "").isdigit()):
+        payload_bytes = int(response["content-length"])
+    digest_ = fields.get("warc-payload-digest")
     return {
-        "record_id": fields["WARC-Record-ID"][1:-1],
-        "record_type": fields["WARC-Type"],
-        "target_uri": fields.get("WARC-Target-URI"),
-        "record_date": fields["WARC-Date"],
-        "refers_to": fields["WARC-Refers-To"][1:-1] if "WARC-Refers-To" in fields else None,
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "payload_bytes": int(response["Content-Length"]),
+        "record_id": fields.get("warc-record-id", "").strip("<>"),
+        "record_type": kind,
+        "target_uri": fields["warc-target-uri"].strip("<>") if "warc-target-uri" in fields else None,
+        "record_date": fields.get("warc-date"),
+        "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
+        "payload_digest": digest_ and digest_.removeprefix("sha1:"),
+        "payload_bytes": payload_bytes,
     }
 
 
@@ -207,8 +265,8 @@ def archive_pages(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:0
     Of pages with equal payloads of at least `min_revisit_bytes` the one with
     the largest page_id is stored, others refer to it. A null html is an empty
     payload, a null url has no header, and rows that repeat the largest
-    page_id are each stored. Pages are left where they are: only the ids of
-    repeated payloads are joined to them. Other columns are left out.
+    page_id are each stored. Pages are joined to the ids of repeated payloads,
+    which moves them unless those ids are few. Other columns are left out.
     """
     pages.sparkSession.dataSource.register(WarcSource)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn("sha", F.sha1("payload"))

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from cartograph.llm import page_text as P
@@ -59,3 +61,22 @@ def test_every_row_is_returned(spark):
     assert [(r.page_id, r.url, r.n_chars == len(r.text)) for r in found] == [(1, "u", True), (1, "u", True), (2, None, True), (3, "v", True)]
     assert found[2].text == "" and found[3].text.count("\n") == 4999
     assert P.extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<a ", "<", "<!-- ", "<? ", "<a '", "<div>", "<div></p>", "<p>x</b>", "<!x>", "</", "<a \"'>"])
+def test_broken_pages_take_time_in_proportion_to_their_size(part):
+    """Made-up pages of one broken piece, over and over: 2 MB in seconds."""
+    start = time.process_time()
+    P.Blocks("<p>begin</p>" + part * (2_000_000 // len(part)))
+    assert time.process_time() - start < 30
+
+
+def test_words_and_links_of_a_block_and_its_neighbours_decide():
+    menu = "".join(f'<div><a href="/{i}">Topic {i}</a></div>' for i in range(6))
+    blocks = P.Blocks(f"<body>{menu}<div>{LONG}</div><div>So it goes.</div><div>{LONG}</div>{menu}").blocks
+    tree, features = P.train(), P.block_features(blocks)
+    assert [b[0] for b, main in zip(blocks, tree.predict(features), strict=True) if main] == [LONG, "So it goes.", LONG]
+    for columns in ([0, 1], [2, 3, 4, 5]):
+        without = features.copy()
+        without[:, columns] = 0
+        assert (tree.predict(without) != tree.predict(features)).any()

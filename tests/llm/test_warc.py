@@ -2,6 +2,8 @@ import gzip
 import hashlib
 from base64 import b32encode
 
+import pytest
+
 from cartograph.llm import files, warc
 from cartograph.session import scratch_folder
 
@@ -47,3 +49,44 @@ def test_small_payloads_and_empty_table(spark):
     empty = scratch_folder(spark, "archives")
     warc.archive_pages(pages.limit(0), empty)
     assert warc.read_archives(spark, empty).count() == 0
+
+
+def record(kind, headers, block, name="WARC-Type"):
+    lines = [f"{name}: {kind}", *headers, f"content-length: {len(block)}"]
+    return ("WARC/1.0\r\n" + "\r\n".join(lines) + "\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("packed", [True, False])
+def test_archives_of_other_programs(spark, packed):
+    """Made-up records of every kind, as gzip members without a skip length or not packed."""
+    html = b"<p>a</p>\r\n\r\n" * 3000
+    http = ["Content-Type: application/http; msgtype=response", "WARC-Target-URI: <http://a.example/>", "WARC-Date: 2024-01-01T00:00:00Z"]
+    parts = [
+        record("warcinfo", ["WARC-Record-ID: <urn:1>", "Content-Type: application/warc-fields"], b"software: made up\r\n"),
+        record("request", ["WARC-Record-ID: <urn:2>", *http], b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n"),
+        record("response", ["WARC-Record-ID: <urn:3>", *http], b"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n" + html, name="warc-type"),
+        record("metadata", ["WARC-Record-ID: <urn:4>", "WARC-Refers-To: <urn:3>"], b""),
+        record("revisit", ["WARC-Record-ID: <urn:5>", "WARC-Refers-To: <urn:3>", *http], b"HTTP/1.1 200 OK\r\nContent-Length: 42000\r\n\r\n"),
+    ]
+    folder = scratch_folder(spark, "archives")
+    path, out = files.create(folder, ".warc.gz" if packed else ".warc")
+    with out:
+        out.write(b"".join(map(gzip.compress, parts) if packed else parts))
+    rows = {r.record_id: (r.record_type, r.refers_to, r.payload_bytes, r.payload) for r in warc.read_archives(spark, folder).collect()}
+    assert rows == {
+        "urn:1": ("warcinfo", None, 19, b"software: made up\r\n"),
+        "urn:2": ("request", None, 0, b""),
+        "urn:3": ("response", None, len(html), html),
+        "urn:4": ("metadata", "urn:3", 0, b""),
+        "urn:5": ("revisit", "urn:3", 42000, None),
+    }
+    assert warc.read_archives(spark, folder, "record_id string, record_type string").where("record_type = 'response'").first().record_id == "urn:3"
+
+
+def test_files_of_lost_tasks_are_no_records(spark):
+    folder = scratch_folder(spark, "archives")
+    warc.archive_pages(spark.createDataFrame([(*p, "x") for p in PAGES], SCHEMA), folder)
+    _, out = files.create(f"{folder}/_writing-lost", warc.SUFFIX)
+    with out:
+        out.write(warc.pack_record({"record_id": "urn:page:1", "record_type": "response", "record_date": "", "payload": b"again"})[:60])
+    assert sorted(r.record_id for r in warc.read_archives(spark, folder, "record_id string").collect()) == [f"urn:page:{p[0]}" for p in PAGES]
