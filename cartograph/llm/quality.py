@@ -4,7 +4,9 @@ A small network is trained on trusted good texts and unlabelled web text alone.
 Unlabelled text is a blend of good and bad, so the risk of calling bad text
 good is the unlabelled risk less the share that the good texts explain, given
 the class prior. That difference can't be negative; where a fit pushes it below
-zero, the step goes the other way (the non-negative risk estimator).
+zero, the step goes the other way (the non-negative risk estimator). The prior
+is the share of good texts among the labels or, where only good texts have
+labels, estimated from the same two kinds of text.
 """
 
 from __future__ import annotations
@@ -47,14 +49,17 @@ def text_features(text: str | None) -> np.ndarray:
 
 
 class Model:
-    """One hidden layer over standardized features; `score` is the chance that a text is good."""
+    """One hidden layer over standardized features; `score` is the chance that a text is good.
 
-    def __init__(self, good: np.ndarray, unlabelled: np.ndarray, prior: float):
+    Without a prior it tells trusted texts from unlabelled ones instead.
+    """
+
+    def __init__(self, good: np.ndarray, unlabelled: np.ndarray, prior: float | None):
         rng = np.random.default_rng(SEED)
         both = np.concatenate([good, unlabelled])
         self.mean, self.scale = both.mean(axis=0), both.std(axis=0) + 0.01
         good, unlabelled = self._standard(good), self._standard(unlabelled)
-        self.weights = [rng.normal(0, 0.05, (N_FEATURES, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, 0.3, HIDDEN), np.array(np.log(prior / (1 - prior)))]
+        self.weights = [rng.normal(0, 0.05, (N_FEATURES, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, 0.3, HIDDEN), np.array(np.log(prior / (1 - prior)) if prior else 0.0)]
         first, second = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
         for step in range(1, STEPS + 1):
             p, u = (rows[rng.integers(0, len(rows), BATCH)] for rows in (good, unlabelled))
@@ -76,47 +81,79 @@ class Model:
         hidden = np.tanh(x @ w + b)
         return hidden, hidden @ v + c
 
-    def _gradient(self, p: np.ndarray, u: np.ndarray, prior: float) -> list[np.ndarray]:
+    def _gradient(self, p: np.ndarray, u: np.ndarray, prior: float | None) -> list[np.ndarray]:
         (hidden_p, out_p), (hidden_u, out_u) = self._forward(p), self._forward(u)
         good_p, good_u = _sigmoid(out_p), _sigmoid(out_u)
+        if prior is None:
+            return self._back(((p, hidden_p, (good_p - 1) / 2), (u, hidden_u, good_u / 2)))
         # Logistic loss: calling x bad costs log(1 + e^out), calling it good log(1 + e^-out).
         bad_risk = np.logaddexp(0, out_u).mean() - prior * np.logaddexp(0, out_p).mean()
         if bad_risk >= 0:
             slope_p, slope_u = prior * (good_p - 1) - prior * good_p, good_u
         else:
             slope_p, slope_u = prior * good_p, -good_u
+        return self._back(((p, hidden_p, slope_p), (u, hidden_u, slope_u)))
+
+    def _back(self, parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+        """The gradient of the weights from the mean slope of the output over each kind of rows."""
         total = [np.zeros_like(w) for w in self.weights]
-        for x, hidden, slope in ((p, hidden_p, slope_p / len(p)), (u, hidden_u, slope_u / len(u))):
+        for x, hidden, slope in parts:
+            slope = slope / len(x)
             back = slope[:, None] * self.weights[2] * (1 - hidden**2)
             for part, g in zip(total, (x.T @ back, back.sum(axis=0), hidden.T @ slope, slope.sum()), strict=True):
                 part += g
         return total
 
 
+class Untrained:
+    """Without trusted texts nothing is known, so every text gets the benefit of the doubt."""
+
+    def score(self, features: np.ndarray) -> np.ndarray:
+        return np.full(len(features), 0.5)
+
+
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones.
+
+    A model that tells the two kinds apart is fitted to half of each. Where it is
+    surest, nearly all unlabelled texts are good, so there the shares that both
+    kinds have on the other halves differ by the prior. The cut is the one at
+    which an upper bound of that ratio, for so few texts, is least.
+    """
+    model = Model(good[::2], unlabelled[::2], None)
+    sure, other = np.sort(model.score(good[1::2])), np.sort(model.score(unlabelled[1::2]))
+    of_good = 1 - np.arange(len(sure)) / len(sure)
+    of_other = 1 - np.searchsorted(other, sure) / len(other)
+    spread = sum(np.sqrt(np.log(40) / 2 / len(x)) for x in (sure, other))
+    best = np.argmin((of_other + spread) / of_good)
+    return float(np.clip(of_other[best] / of_good[best], 0.05, 0.95))
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept from training, to measure on."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Model:
+def train(docs: DataFrame, labels: DataFrame) -> Model | Untrained:
     """Fit on texts labelled good and on unlabelled text of the same tables.
 
-    The class prior is the share of good texts among the trusted labels.
     Only features of a bounded sample reach the driver. Labels of held-out
-    documents, null labels and labels without a document play no part.
+    documents, null labels and labels without a document play no part. With
+    fewer than two texts labelled good every text gets a score of 0.5.
     """
-    trusted = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
-    n_good, n_all = trusted.agg(F.count_if(F.col("quality") == 1), F.count("*")).first()
-    if not n_good:
-        raise ValueError("training needs trusted labels of quality 1")
-    prior = min(max(n_good / n_all, 0.05), 0.95)
-    good_ids = _sample(trusted.where("quality = 1").select("doc_id").distinct(), n_good)
+    usable = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
+    n_good, n_all = usable.agg(F.count_if(F.col("quality") == 1), F.count("*")).first()
+    trusted = usable.where("quality = 1").select("doc_id").distinct()
     other = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text")
-    good = _features(docs.select("doc_id", "text").join(good_ids, "doc_id", "left_semi"))
-    return Model(good, _features(_sample(other, other.count())), prior)
+    good = _features(docs.select("doc_id", "text").join(_sample(trusted, n_good), "doc_id", "left_semi"))
+    if len(good) < 2:
+        return Untrained()
+    unlabelled = _features(_sample(other, other.count()))
+    prior = min(max(n_good / n_all, 0.05), 0.95) if n_good < n_all else estimate_prior(good, unlabelled)
+    return Model(good, unlabelled, prior)
 
 
-def score_quality(docs: DataFrame, model: Model) -> DataFrame:
+def score_quality(docs: DataFrame, model: Model | Untrained) -> DataFrame:
     """(doc_id, score) of each row, from its whole text only; null and empty texts get a score too."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
