@@ -238,28 +238,10 @@ def sketch_probe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_join_edges(spark: SparkSession, root: str) -> DataFrame:
-    """Edges scored from sketches instead of exact value sets.
-
-    Each direction's found count is at least the true overlap (sketches have no
-    false negatives), so the smaller of the two is the tighter estimate; it keeps
-    the error within the sketch's false-positive rate of the smaller set.
-    """
-    probes = sketch_probe(spark, root)
-    ab = probes.select(
-        F.col("dataset_a").alias("dataset1"), F.col("col_a").alias("col1"), F.col("dataset_b").alias("dataset2"), F.col("col_b").alias("col2"),
-        F.col("found").alias("f12"), F.col("size_a").alias("size1"),
-    ).where(F.col("dataset1") < F.col("dataset2"))
-    ba = probes.select(
-        F.col("dataset_b").alias("dataset1"), F.col("col_b").alias("col1"), F.col("dataset_a").alias("dataset2"), F.col("col_a").alias("col2"),
-        F.col("found").alias("f21"), F.col("size_a").alias("size2"),
-    ).where(F.col("dataset1") < F.col("dataset2"))
-    both = ab.join(ba, ["dataset1", "col1", "dataset2", "col2"])
-    _, _, cands, _ = _overlap(spark, root)
-    kinds = cands.select(F.col("dataset").alias("dataset1"), F.col("column_name").alias("col1"), "kind")
-    smaller = F.least("size1", "size2")
-    value = F.when(smaller > 0, F.least(F.lit(1.0), F.least("f12", "f21").cast("double") / smaller.cast("double"))).otherwise(F.lit(0.0))
-    scored = both.join(kinds, ["dataset1", "col1"]).withColumn("score", value)
-    return R.overlap_edges(scored, with_counts=False)
+    """Profile and store the collection, then score edges from its stored sketches."""
+    store = Store(spark, scratch_folder(spark, "sketch-edges"))
+    C.profile_and_store(spark, read_tables(spark, root), store)
+    return C.approximate_edges(store)
 
 
 def infer_relationship_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -371,15 +353,11 @@ def list_collection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per listing, which datasets to profile again, keep or drop; the latest listing is stored as manifest."""
-    from cartograph.sources.files import refresh_actions
-
-    listing = read_tables(spark, root, ["file_listing"])["file_listing"]
-    actions = refresh_actions(listing)
-    store = Store(spark, scratch_folder(spark, "manifest"))
-    latest = listing.agg(F.max("listed_at").alias("listed_at"))
-    listing.join(F.broadcast(latest), "listed_at").write.mode("overwrite").parquet(store.path("manifest"))
-    return actions
+    """Follow the folder's listings: which datasets each one makes profile again, keep or drop, and keep a store in step."""
+    from cartograph.plans.refresh import follow_listings
+
+    store = Store(spark, scratch_folder(spark, "listings"))
+    return follow_listings(spark, read_tables(spark, root, ["file_listing"])["file_listing"], store)
 
 
 def _sql_tables(spark: SparkSession, root: str, names) -> dict:

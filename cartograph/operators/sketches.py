@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 FALSE_POSITIVE_RATE = 0.01
 WORD_BITS = 64
+SKETCH_SCHEMA = "dataset string, column_name string, num_bits bigint, num_hashes int, word_index bigint, bits bigint"
 
 
 def num_bits(n: int, p: float = FALSE_POSITIVE_RATE) -> int:

@@ -126,6 +126,29 @@ def infer_and_store(store: Store) -> DataFrame:
     return store.load_edges("overlap_edges", schema=counted_schema())
 
 
+def approximate_edges(store: Store) -> DataFrame:
+    """Overlap edges scored with stored sketches instead of comparing the columns' values with each other.
+
+    Each column's values are looked up in the other's sketch. Both counts are at
+    least the true overlap, as sketches miss nothing, so the smaller one is the
+    tighter estimate; its error stays within the false positives of the smaller set.
+    """
+    profile_df = store.load_profiles()
+    sets = R.value_sets(profile_df, store.load_value_counts()).persist()
+    cands = R.join_candidates(profile_df, sets)
+    one, other = ({"dataset": f"dataset_{side}", "column_name": f"col_{side}", "n_values": f"size_{side}"} for side in "ab")
+    pairs = cands.select(*one, "kind").withColumnsRenamed(one).join(cands.select(*other, "kind").withColumnsRenamed(other), "kind")
+    pairs = pairs.where("dataset_a != dataset_b").select("dataset_a", "col_a", "dataset_b", "col_b", "kind", "size_a", "size_b")
+    ends = ["dataset_a", "col_a", "dataset_b", "col_b"]
+    found = S.probe(sets.select("dataset", "column_name", "value"), store.load_partitioned("sketches", S.SKETCH_SCHEMA), pairs.select(*ends)).join(pairs, ends)
+    first = F.col("dataset_a") < F.col("dataset_b")
+    sides = [F.when(first, F.col(a)).otherwise(F.col(b)).alias(name) for a, b, name in (("dataset_a", "dataset_b", "dataset1"), ("col_a", "col_b", "col1"), ("dataset_b", "dataset_a", "dataset2"), ("col_b", "col_a", "col2"))]
+    smaller = F.least("size_a", "size_b")
+    score = F.when(smaller > 0, F.least(F.lit(1.0), F.col("found") / smaller)).otherwise(0.0)
+    scored = found.select(*sides, "kind", score.alias("score")).groupBy("dataset1", "col1", "dataset2", "col2", "kind").agg(F.min("score").alias("score"))
+    return R.overlap_edges(scored, with_counts=False)
+
+
 def counted_schema():
     from pyspark.sql import types as T
 

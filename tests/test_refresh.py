@@ -1,11 +1,12 @@
+import datetime as dt
 import shutil
 
 import pytest
 
 from cartograph.operators.graph import serve_graph
-from cartograph.plans.collection import counted_schema
-from cartograph.plans.refresh import catalogue_cards, refresh_collection
-from cartograph.sources.files import write_csv
+from cartograph.plans.collection import approximate_edges, counted_schema, infer_and_store, profile_and_store
+from cartograph.plans.refresh import SIZE_PROFILE, catalogue_cards, follow_listings, refresh_collection
+from cartograph.sources.files import DatasetReader, write_csv
 from cartograph.sources.store import VALUE_COUNT_SCHEMA, Store
 
 SKETCHES = "dataset string, column_name string, num_bits bigint, num_hashes int, word_index bigint, bits bigint"
@@ -66,3 +67,38 @@ def test_failed_refresh_keeps_edges(spark, tmp_path, monkeypatch):
     assert edges and _stored(store)[-1] == edges
     refreshed = refresh_collection(spark, str(folder), store)  # the same dataset is due again
     assert {r["dataset"] for r in refreshed.where("refreshed").collect()} == {"b"}
+
+
+def test_listings_profile_only_what_changed(spark, tmp_path):
+    """Made-up listings: a dataset grows, one stays, one loses its data, one has only a marker."""
+    def seen(day, *files):
+        return [(dt.datetime(2024, 1, day), d, f"{d}/{name}", size, dt.datetime(2023, 1, 1)) for d, name, size in files]
+
+    rows = seen(1, ("a", "1.csv", 5), ("b", "1.csv", 7), ("c", "1.csv", 1), ("d", "_done", 0))
+    rows += seen(8, ("a", "1.csv", 5), ("a", "2.csv", 6), ("b", "1.csv", 7), ("c", "_done", 0), ("d", "_done", 0))
+    listing = spark.createDataFrame(rows, "listed_at timestamp, dataset string, path string, size bigint, modified timestamp")
+    store = Store(spark, str(tmp_path))
+    written, save = [], store.save_partitioned
+    store.save_partitioned = lambda name, df: (written.append(sorted(r.dataset for r in df.collect())), save(name, df))
+    actions = follow_listings(spark, listing, store).collect()
+    assert {(r.listed_at.day, r.dataset, r.action) for r in actions} == {(8, "a", "profile"), (8, "b", "keep"), (8, "c", "drop")}
+    assert written == [["a", "b", "c"], ["a"]]
+    assert {(r.dataset, r.files, r.bytes) for r in store.load_partitioned("size_profiles", SIZE_PROFILE).collect()} == {("a", 2, 11), ("b", 1, 7)}
+
+
+def test_codes_with_leading_zeros_stay_text(spark, tmp_path):
+    write_csv(spark.createDataFrame([("007", "7", "-1"), ("7", "70", "0")], "code string, n string, m string"), f"{tmp_path}/codes")
+    table = DatasetReader(spark).read(f"{tmp_path}/codes")
+    assert table.dtypes == [("code", "string"), ("n", "int"), ("m", "int")]
+    assert {r.code for r in table.collect()} == {"007", "7"}
+
+
+def test_approximate_edges_read_stored_sketches(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path))
+    tables = {name: _table(spark, colours, day) for name, colours, day in (("one", ["red", "blue"], 1), ("two", ["Red", "grey", "blue"], 2), ("other", ["x", "y"], 9))}
+    profile_and_store(spark, tables, store)
+    infer_and_store(store)
+    exact = {(r.dataset1, r.col1, r.dataset2, r.col2): r.value for r in store.load_edges("overlap_edges").collect()}
+    monkeypatch.setattr("cartograph.operators.sketches.build_sketches", None)
+    found = {(r.dataset1, r.col1, r.dataset2, r.col2): r.value for r in approximate_edges(store).collect()}
+    assert exact and all(found[pair] >= value for pair, value in exact.items())
