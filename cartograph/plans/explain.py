@@ -67,8 +67,9 @@ def _categorical(table: DataFrame, columns: list[str]) -> set[str]:
 
 def _of_numbers(joined: DataFrame, features: list[tuple[str, str, str]]) -> DataFrame:
     def strength(column: str) -> Column:
-        r = F.corr(F.col(column).cast("double"), F.col("_label"))
-        return F.coalesce(F.nanvl(r * r, F.lit(0.0)), F.lit(0.0))
+        x, y = F.col(column).cast("double"), F.when(F.col(column).isNotNull(), F.col("_label"))
+        squared = F.try_divide(F.covar_pop(x, y) ** 2, F.var_pop(x) * F.var_pop(y))
+        return F.coalesce(F.nanvl(squared, F.lit(0.0)), F.lit(0.0))
 
     each = [F.struct(F.lit(s).alias("source"), F.lit(f).alias("feature"), F.count(c).alias("rows"), strength(c).alias("strength")) for s, f, c in features]
     if not each:
@@ -77,6 +78,8 @@ def _of_numbers(joined: DataFrame, features: list[tuple[str, str, str]]) -> Data
 
 
 def _of_texts(joined: DataFrame, features: list[tuple[str, str, str]]) -> DataFrame:
+    if not features:
+        return _of_numbers(joined, [])
     each = [F.struct(F.lit(s).alias("source"), F.lit(f).alias("feature"), F.col(c).alias("value")) for s, f, c in features]
     kind = "array<struct<source:string,feature:string,value:string>>"
     values = joined.select("_label", F.inline(F.array(*each).cast(kind)))
