@@ -50,3 +50,16 @@ def test_series_of_different_datasets(spark, monkeypatch, block):
     found = {tuple(r[:4]): (r.days, r.r) for r in correlations.moving_together(table, 0.9, 30).collect()}
     assert found == expected and expected
     assert correlations.moving_together(table.limit(0), 0.9, 30).count() == 0
+
+
+def test_more_series_are_not_sent_more_often(spark, monkeypatch):
+    """Made-up series in ten times as many tiles as there are blocks; every seventh moves alike."""
+    assert correlations.series_blocks(20_000) == correlations.series_blocks(500_000) <= 16
+    monkeypatch.setattr(correlations, "BLOCK_SERIES", 2)
+    monkeypatch.setattr(correlations, "SERIES_BLOCKS", 3)
+    start = dt.date(2024, 1, 1)
+    rows = [(f"d{k:02d}", "x", start + dt.timedelta(d), float((d * (k % 7 + 2)) % 11)) for k in range(60) for d in range(30)]
+    found = correlations.moving_together(spark.createDataFrame(rows, "dataset string, column_name string, day date, value double"), 0.9, 30)
+    pairs = [(r.dataset1, r.dataset2) for r in found.collect()]
+    alike = {(f"d{j:02d}", f"d{k:02d}") for j in range(60) for k in range(j + 7, 60, 7)}
+    assert len(pairs) == len(set(pairs)) and set(pairs) == alike
