@@ -32,10 +32,14 @@ def _bits_expr(n: Column, p: float) -> Column:
     return (F.ceil(F.greatest(m, F.lit(WORD_BITS)) / WORD_BITS) * WORD_BITS).cast("bigint")
 
 
+def hashes(value: Column, m: Column) -> tuple[Column, Column]:
+    """The first bit position of a value in an m-bit sketch, and the step to the next ones."""
+    return F.pmod(F.xxhash64(value), m), F.pmod(F.xxhash64(F.lit("sketch-second-hash"), value), m - 1) + 1
+
+
 def bit_positions(value: Column, m: Column, k: Column) -> Column:
     """Array of the k bit positions of a value in an m-bit sketch (double hashing)."""
-    h1 = F.pmod(F.xxhash64(value), m)
-    h2 = F.pmod(F.xxhash64(F.lit("sketch-second-hash"), value), m - 1) + 1
+    h1, h2 = hashes(value, m)
     return F.transform(F.sequence(F.lit(0), k - 1), lambda i: F.pmod(h1 + i.cast("bigint") * h2, m))
 
 
@@ -49,13 +53,16 @@ def build_sketches(sets: DataFrame, p: float = FALSE_POSITIVE_RATE) -> DataFrame
         "dataset", "column_name", _bits_expr(F.col("n"), p).alias("num_bits"), F.lit(num_hashes(p)).alias("num_hashes")
     )
     # One row per column: bounded by the schema, so it is safe to broadcast.
-    positioned = sets.join(F.broadcast(sized), ["dataset", "column_name"]).select(
-        "dataset", "column_name", "num_bits", "num_hashes",
-        F.explode(bit_positions(F.col("value"), F.col("num_bits"), F.col("num_hashes"))).alias("pos"),
+    h1, h2 = hashes(F.col("value"), F.col("num_bits"))
+    hashed = sets.join(F.broadcast(sized), ["dataset", "column_name"]).select("dataset", "column_name", "num_bits", h1.alias("h1"), h2.alias("h2"))
+    steps = F.array(*[F.lit(i).cast("bigint") for i in range(num_hashes(p))])
+    positioned = hashed.select("*", F.explode(steps).alias("step")).select(
+        "dataset", "column_name", F.pmod(F.col("h1") + F.col("step") * F.col("h2"), F.col("num_bits")).alias("pos")
     )
-    return positioned.groupBy("dataset", "column_name", "num_bits", "num_hashes", (F.col("pos") / WORD_BITS).cast("bigint").alias("word_index")).agg(
+    words = positioned.groupBy("dataset", "column_name", F.shiftright("pos", 6).alias("word_index")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("pos") % WORD_BITS).cast("int"))).alias("bits")
     )
+    return words.join(F.broadcast(sized), ["dataset", "column_name"]).select(*[c.split()[0] for c in SKETCH_SCHEMA.split(", ")])
 
 
 def sketch_shapes(sketches: DataFrame) -> DataFrame:

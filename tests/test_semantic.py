@@ -52,3 +52,17 @@ def test_cells_on_every_face(spark):
     out = geo.with_cell(df, "lat", "lng", "cell").collect()
     faces = sorted(int(r["cell"][0], 16) >> 1 for r in out)
     assert faces == [0, 1, 2, 3, 4, 5]
+
+
+def test_the_quick_test_of_a_date_pattern_misses_no_date(spark):
+    """Made-up spellings: what the quick test turns away could not be parsed, and it spares most failed parses."""
+    parts = ["2024-1-31", "2024/01/31", "1/31/2024", "31-1-2024", "20240131", "+12024-1-1", "02024-1-1", "24-1-31", "1-1-1", "001-02-2024", "2024-1", "12345678", "123456789", "pending", "", "-", "2024-13-01"]
+    texts = [p + tail for p in parts for tail in ("", " 10:00:00", "T10:00", "\n", "x", " ")]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    text, part = F.col("text"), dates.date_part(F.col("text"))
+    for pattern in (*dates.DATE_PATTERNS, "yyyy-MM-dd", "d MMM yyyy"):
+        found = table.select("text", dates.may_fit(text, pattern).alias("may"), F.try_to_date(part, pattern).isNotNull().alias("day")).collect()
+        assert not [r.text for r in found if r.day and not r.may]
+    assert table.where(dates.may_fit(text, "yyyy-M-d") & text.startswith("1/31")).count() == 0
+    plain = F.coalesce(*[F.try_to_date(part, p) for p in dates.DATE_PATTERNS])
+    assert table.where(~plain.eqNullSafe(dates.parse_day(text))).count() == 0
