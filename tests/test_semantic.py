@@ -66,3 +66,17 @@ def test_the_quick_test_of_a_date_pattern_misses_no_date(spark):
     assert table.where(dates.may_fit(text, "yyyy-M-d") & text.startswith("1/31")).count() == 0
     plain = F.coalesce(*[F.try_to_date(part, p) for p in dates.DATE_PATTERNS])
     assert table.where(~plain.eqNullSafe(dates.parse_day(text))).count() == 0
+
+
+def test_cells_are_computed_in_generated_code(spark):
+    """Higher-order functions are interpreted row by row. A cell of any level lies in that of the level above."""
+    points = spark.createDataFrame([(47.37, 8.54), (-33.9, 151.2), (0.0, -180.0)], "lat double, lng double")
+    cells = points
+    for level in (9, 10):
+        cells = geo.with_cell(cells, "lat", "lng", f"c{level}", level)
+    assert "lambda" not in cells._jdf.queryExecution().optimizedPlan().toString()
+    for r in cells.collect():
+        parent = int(r["c9"].ljust(16, "0"), 16)
+        child = int(r["c10"].ljust(16, "0"), 16)
+        half = 1 << 2 * (30 - 9)  # the lowest set bit of a level 9 cell, half its extent
+        assert parent - half < child < parent + half
