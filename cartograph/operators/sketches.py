@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FALSE_POSITIVE_RATE = 0.01
@@ -32,9 +32,14 @@ def _bits_expr(n: Column, p: float) -> Column:
     return (F.ceil(F.greatest(m, F.lit(WORD_BITS)) / WORD_BITS) * WORD_BITS).cast("bigint")
 
 
+def value_hashes(value: Column) -> tuple[Column, Column]:
+    return F.xxhash64(value), F.xxhash64(F.lit("sketch-second-hash"), value)
+
+
 def hashes(value: Column, m: Column) -> tuple[Column, Column]:
     """The first bit position of a value in an m-bit sketch, and the step to the next ones."""
-    return F.pmod(F.xxhash64(value), m), F.pmod(F.xxhash64(F.lit("sketch-second-hash"), value), m - 1) + 1
+    a, b = value_hashes(value)
+    return F.pmod(a, m), F.pmod(b, m - 1) + 1
 
 
 def bit_positions(value: Column, m: Column, k: Column) -> Column:
@@ -44,25 +49,28 @@ def bit_positions(value: Column, m: Column, k: Column) -> Column:
 
 
 def build_sketches(sets: DataFrame, p: float = FALSE_POSITIVE_RATE) -> DataFrame:
-    """Sketch every column of `sets` (dataset, column_name, value; values distinct per column).
+    """Sketch every column of `sets` (dataset, column_name, value; a value that comes again counts once).
 
     Output: dataset, column_name, num_bits, num_hashes, word_index, bits.
+    Values are told apart by their two hashes of 64 bits, which is all that a sketch keeps of them.
     """
-    sizes = sets.groupBy("dataset", "column_name").agg(F.count(F.lit(1)).alias("n"))
+    column = ["dataset", "column_name"]
+    hashed = sets.select(*column, *[h.alias(name) for h, name in zip(value_hashes(F.col("value")), ("a", "b"), strict=True)])
+    sizes = hashed.distinct().groupBy(*column).agg(F.count(F.lit(1)).alias("n"))
+    # One row per column: bounded by the schema, so it is safe to number and to broadcast.
     sized = sizes.select(
-        "dataset", "column_name", _bits_expr(F.col("n"), p).alias("num_bits"), F.lit(num_hashes(p)).alias("num_hashes")
+        *column, _bits_expr(F.col("n"), p).alias("num_bits"), F.lit(num_hashes(p)).alias("num_hashes"),
+        F.row_number().over(Window.orderBy(*column)).alias("number"),
     )
-    # One row per column: bounded by the schema, so it is safe to broadcast.
-    h1, h2 = hashes(F.col("value"), F.col("num_bits"))
-    hashed = sets.join(F.broadcast(sized), ["dataset", "column_name"]).select("dataset", "column_name", "num_bits", h1.alias("h1"), h2.alias("h2"))
+    m = F.col("num_bits")
+    # A value that comes again sets the same bits, so the rows needn't be brought together first.
+    placed = hashed.join(F.broadcast(sized), column).select("number", "num_bits", F.pmod("a", m).alias("h1"), (F.pmod("b", m - 1) + 1).alias("h2"))
     steps = F.array(*[F.lit(i).cast("bigint") for i in range(num_hashes(p))])
-    positioned = hashed.select("*", F.explode(steps).alias("step")).select(
-        "dataset", "column_name", F.pmod(F.col("h1") + F.col("step") * F.col("h2"), F.col("num_bits")).alias("pos")
-    )
-    words = positioned.groupBy("dataset", "column_name", F.shiftright("pos", 6).alias("word_index")).agg(
+    positioned = placed.select("*", F.explode(steps).alias("step")).select("number", F.pmod(F.col("h1") + F.col("step") * F.col("h2"), m).alias("pos"))
+    words = positioned.groupBy("number", F.shiftright("pos", 6).alias("word_index")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("pos") % WORD_BITS).cast("int"))).alias("bits")
     )
-    return words.join(F.broadcast(sized), ["dataset", "column_name"]).select(*[c.split()[0] for c in SKETCH_SCHEMA.split(", ")])
+    return words.join(F.broadcast(sized), "number").select(*[c.split()[0] for c in SKETCH_SCHEMA.split(", ")])
 
 
 def sketch_shapes(sketches: DataFrame) -> DataFrame:

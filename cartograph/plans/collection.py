@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cartograph.operators import profiling as P
 from cartograph.operators import relationships as R
 from cartograph.operators import sketches as S
-from cartograph.session import materialize
 from cartograph.sources.store import Store
 
 
@@ -29,8 +28,11 @@ class ProfiledCollection:
 
 
 def profile(tables: Mapping[str, DataFrame], store: Store | None = None, **options) -> ProfiledCollection:
-    """Profile a collection; with a store, the value counts are written to shared storage once and reused from there."""
-    cp = P.profile_tables(tables, persist=(lambda counts: materialize(counts, "value-counts")) if store else None, **options)
+    """Profile a collection; with a store, the value counts replace those it holds of these datasets and are reused from there."""
+    names = list(tables)
+    if store:
+        store.drop_datasets("value_counts", names)  # a dataset may have no rows any more
+    cp = P.profile_tables(tables, persist=(lambda counts: store.keep_value_counts(counts, names)) if store else None, **options)
     return ProfiledCollection(cp.profile, cp.value_counts, cp.derived, tables)
 
 
@@ -59,12 +61,8 @@ def value_dictionary(pc: ProfiledCollection) -> DataFrame:
 
 
 def lower_sets(counts: DataFrame) -> DataFrame:
-    """Every column's lower-cased, non-null, non-empty distinct values."""
-    return (
-        counts.select("dataset", "column_name", F.col("lower_value").alias("value"))
-        .where(F.col("value").isNotNull() & (F.col("value") != ""))
-        .distinct()
-    )
+    """Every column's lower-cased, non-null, non-empty values; one comes again where only the case differed."""
+    return counts.select("dataset", "column_name", F.col("lower_value").alias("value")).where(F.col("value").isNotNull() & (F.col("value") != ""))
 
 
 def correlations(pc: ProfiledCollection) -> DataFrame:
@@ -79,9 +77,8 @@ def profile_and_store(spark: SparkSession, tables: Mapping[str, DataFrame], stor
     pc = profile(tables, store, **options)
     names = list(tables)
     store.save_profiles(pc.profile)
-    for table in ("value_counts", "sketches", "value_dictionary"):
+    for table in ("sketches", "value_dictionary"):
         store.drop_datasets(table, names)  # a dataset may have no rows in them any more
-    store.save_value_counts(pc.value_counts)
     pc = ProfiledCollection(store.load_profiles(names), store.load_value_counts(names), pc.derived, tables)
     store.save_partitioned("sketches", S.build_sketches(lower_sets(pc.value_counts)))
     store.save_partitioned("value_dictionary", value_dictionary(pc))

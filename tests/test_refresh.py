@@ -4,7 +4,7 @@ import shutil
 import pytest
 
 from cartograph.operators.graph import serve_graph
-from cartograph.plans.collection import approximate_edges, counted_schema, infer_and_store, profile_and_store
+from cartograph.plans.collection import approximate_edges, counted_schema, infer_and_store, profile, profile_and_store
 from cartograph.plans.refresh import SIZE_PROFILE, catalogue_cards, follow_listings, refresh_collection
 from cartograph.sources.files import DatasetReader, write_csv
 from cartograph.sources.store import VALUE_COUNT_SCHEMA, Store
@@ -102,3 +102,18 @@ def test_approximate_edges_read_stored_sketches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("cartograph.operators.sketches.build_sketches", None)
     found = {(r.dataset1, r.col1, r.dataset2, r.col2): r.value for r in approximate_edges(store).collect()}
     assert exact and all(found[pair] >= value for pair, value in exact.items())
+
+
+def test_value_counts_are_written_once(spark, tmp_path):
+    """Made-up values, two of which differ in case alone."""
+    store = Store(spark, str(tmp_path / "store"))
+    table = spark.createDataFrame([("Red", "2021-05-01"), ("red", "2021-05-02"), ("x" * 70, "2021-05-02")], "colour string, day string")
+    counts = profile({"paints": table}, store).value_counts
+    assert all(str(tmp_path) in path for path in counts.inputFiles())
+    found = sorted((r["column_name"], r["value"], r["lower_value"], r["n"]) for r in counts.where("digest IS NULL").collect())
+    assert found == [
+        ("colour", "Red", "red", 1), ("colour", "red", "red", 1), ("day", "2021-05-01", "2021-05-01", 1), ("day", "2021-05-02", "2021-05-02", 2),
+        ("day__date", "2021-05-01", "2021-05-01", 1), ("day__date", "2021-05-02", "2021-05-02", 2),
+    ]
+    long = counts.where("digest IS NOT NULL").collect()
+    assert [(r["value"], r["lower_value"] == r["digest"], r["n"]) for r in long] == [(None, True, 1)]
