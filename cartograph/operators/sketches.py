@@ -48,15 +48,27 @@ def bit_positions(value: Column, m: Column, k: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), k - 1), lambda i: F.pmod(h1 + i.cast("bigint") * h2, m))
 
 
-def build_sketches(sets: DataFrame, p: float = FALSE_POSITIVE_RATE) -> DataFrame:
+def _hashed(sets: DataFrame) -> DataFrame:
+    return sets.select("dataset", "column_name", *[h.alias(name) for h, name in zip(value_hashes(F.col("value")), ("a", "b"), strict=True)])
+
+
+def set_sizes(sets: DataFrame) -> DataFrame:
+    """How many different values each column of `sets` has: dataset, column_name, n.
+
+    Values are told apart by their two hashes of 64 bits, which is all that a sketch keeps of them.
+    """
+    return _hashed(sets).distinct().groupBy("dataset", "column_name").agg(F.count(F.lit(1)).alias("n"))
+
+
+def build_sketches(sets: DataFrame, p: float = FALSE_POSITIVE_RATE, sizes: DataFrame | None = None) -> DataFrame:
     """Sketch every column of `sets` (dataset, column_name, value; a value that comes again counts once).
 
     Output: dataset, column_name, num_bits, num_hashes, word_index, bits.
-    Values are told apart by their two hashes of 64 bits, which is all that a sketch keeps of them.
+    `sizes` are the `set_sizes` of the columns where they are known already.
     """
     column = ["dataset", "column_name"]
-    hashed = sets.select(*column, *[h.alias(name) for h, name in zip(value_hashes(F.col("value")), ("a", "b"), strict=True)])
-    sizes = hashed.distinct().groupBy(*column).agg(F.count(F.lit(1)).alias("n"))
+    hashed = _hashed(sets)
+    sizes = set_sizes(sets) if sizes is None else sizes
     # One row per column: bounded by the schema, so it is safe to number and to broadcast.
     sized = sizes.select(
         *column, _bits_expr(F.col("n"), p).alias("num_bits"), F.lit(num_hashes(p)).alias("num_hashes"),

@@ -65,6 +65,26 @@ def lower_sets(counts: DataFrame) -> DataFrame:
     return counts.select("dataset", "column_name", F.col("lower_value").alias("value")).where(F.col("value").isNotNull() & (F.col("value") != ""))
 
 
+def lower_sizes(counts: DataFrame) -> DataFrame:
+    """The `set_sizes` of `lower_sets`.
+
+    The values of a column are all different, and stay so in lower case if none has a capital. Only
+    the values of the other columns must be brought together to see which have become equal.
+    """
+    column = ["dataset", "column_name"]
+    lower = F.col("lower_value")
+    per_column = counts.where(lower.isNotNull() & (lower != "")).groupBy(*column).agg(
+        F.count(F.lit(1)).alias("n"), F.bool_or(lower != F.coalesce("value", "digest")).alias("has_capitals")
+    )
+    with_capitals = lower_sets(counts).join(F.broadcast(per_column.where("has_capitals")), column, "left_semi")
+    return per_column.where("NOT has_capitals").select(*column, "n").unionByName(S.set_sizes(with_capitals))
+
+
+def sketches(counts: DataFrame) -> DataFrame:
+    """A sketch of every column's lower-cased values, from its value counts."""
+    return S.build_sketches(lower_sets(counts), sizes=lower_sizes(counts))
+
+
 def correlations(pc: ProfiledCollection) -> DataFrame:
     return R.correlation_matrix(pc.tables, R.correlation_columns(pc.profile, pc.tables))
 
@@ -80,7 +100,7 @@ def profile_and_store(spark: SparkSession, tables: Mapping[str, DataFrame], stor
     for table in ("sketches", "value_dictionary"):
         store.drop_datasets(table, names)  # a dataset may have no rows in them any more
     pc = ProfiledCollection(store.load_profiles(names), store.load_value_counts(names), pc.derived, tables)
-    store.save_partitioned("sketches", S.build_sketches(lower_sets(pc.value_counts)))
+    store.save_partitioned("sketches", sketches(pc.value_counts))
     store.save_partitioned("value_dictionary", value_dictionary(pc))
     others = untouched_edges(store.load_edges("correlation_edges"), names)
     store.save_edges(others.unionByName(R.correlation_edges(correlations(pc))), "correlation_edges")

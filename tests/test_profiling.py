@@ -1,4 +1,6 @@
 from cartograph.operators import profiling as P
+from cartograph.operators import sketches as S
+from cartograph.plans import collection as C
 
 
 def test_categorical_boundary_and_nulls(spark):
@@ -41,3 +43,17 @@ def test_profile_derives_date_and_cell_columns(spark):
     assert prof["place__s2cell10"]["ordinal"] == 3
     table = P.normalized_table(df, cp.derived).collect()
     assert len(table) == 10 and table[0]["day__date"].isoformat() == "2020-01-01"
+
+
+def test_only_columns_with_capitals_are_counted_again_for_sketches(spark, monkeypatch):
+    # Made-up rows: two names and two long texts differ only in case; codes and numbers have no capitals.
+    long_text = "a long made-up note " * 5
+    rows = [("Ann", "x-1", 1, long_text), ("ann", "x-2", 2, long_text.upper()), ("Bob", "x-3", 3, None), (None, "", 3, "short")]
+    cp = P.profile_tables({"t": spark.createDataFrame(rows, "name string, code string, number int, note string")})
+    compared, set_sizes = [], S.set_sizes
+    monkeypatch.setattr(S, "set_sizes", lambda sets: compared.append(sets) or set_sizes(sets))
+    found = {r["column_name"]: r["n"] for r in C.lower_sizes(cp.value_counts).collect()}
+    assert found == {"name": 2, "code": 3, "number": 3, "note": 2}
+    assert {r["column_name"] for r in compared[0].collect()} == {"name", "note"}
+    sketches, plain = C.sketches(cp.value_counts), S.build_sketches(C.lower_sets(cp.value_counts))
+    assert sketches.exceptAll(plain).count() == 0 and plain.exceptAll(sketches).count() == 0
