@@ -209,8 +209,11 @@ class TrendStream:
         df.write.mode("overwrite").parquet(self.path(name, f"batch_id={batch_id}"))
 
     def _publish(self, trends: DataFrame, batch_id: int) -> None:
-        """Write a batch's ranking: the top tags of the windows it completed, so one small file."""
-        self._write(trends.coalesce(1), "trends", batch_id)
+        """Write a batch's ranking: the top tags of the windows it completed, so one small file.
+
+        All tasks rank windows, and only the top tags are brought together.
+        """
+        self._write(trends.repartition(1), "trends", batch_id)
 
     def _forget(self, spark: SparkSession, before: int) -> None:
         """Remove the state of earlier batches that was written here."""
@@ -235,7 +238,8 @@ class TrendStream:
         horizon_us = max(seen) if seen else None
         panes = pane_counts(mentions(flagged.where(~F.col("late"))), self.slide)
         open_prev = self._state(spark, "open", batch_id - 1, "pane bigint, tag string, n bigint")
-        merged = open_prev.unionByName(panes).groupBy("pane", "tag").agg(F.sum("n").alias("n")).persist()
+        # By tag, so that counts are spread over windows and added up where they are. A tag has a row per pane at most.
+        merged = open_prev.unionByName(panes).repartition("tag").groupBy("pane", "tag").agg(F.sum("n").alias("n")).persist()
         prev_wm = prev_us / 1e6 - self.lateness if prev_us is not None else None
         wm = horizon_us / 1e6 - self.lateness if horizon_us is not None else None
         longest = max(self.lengths)

@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import random
+import re
 
 from cartograph.session import scratch_folder
 from cartograph.streaming import trends as W
@@ -74,3 +75,18 @@ def test_old_state_of_a_stream_is_removed(spark):
     every = [(100 * b + k, 100 * b + k, 100 * b + k + 1, f"#t{k % 3}") for b in range(6) for k in range(50)]
     batch = W.trending(_posts(spark, every)).select(*[f.name for f in W.TREND_SCHEMA.fields])
     assert sorted(stream.trends(spark).collect()) == sorted(batch.collect())
+
+
+def test_all_tasks_rank_windows(spark, monkeypatch, capsys):
+    """Counts spread over windows stay where their tag is, and only ranked rows are brought into one file."""
+    stream, plans = W.TrendStream(scratch_folder(spark, "trend-plan")), {}
+
+    def explained(df, name, batch_id):
+        df.collect()
+        df.explain()
+        plans[name] = capsys.readouterr().out
+
+    monkeypatch.setattr(stream, "_write", explained)
+    stream.process(_posts(spark, [(k, k, k + 1, f"#t{k % 3}") for k in range(200)]), 0)
+    assert "WindowGroupLimit" in plans["trends"] and "Coalesce" not in plans["trends"]
+    assert not re.search(r"hashpartitioning\([^)]*start#\w+, tag#", plans["trends"])
