@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartograph.operators import profiling as P
 from cartograph.operators import relationships as R
 from cartograph.operators import sketches as S
+from cartograph.session import compiled_methods
 from cartograph.sources.store import Store
 
 
@@ -123,7 +124,8 @@ def write_normalized(tables: Mapping[str, DataFrame], derived: list[P.Derived],
             written[name] = None
             continue
         path = store.path("normalized", name)
-        P.normalized_table(df, per[name]).write.mode("overwrite").parquet(path)
+        with compiled_methods(df.sparkSession):  # parsing dates and places takes many expressions a row
+            P.normalized_table(df, per[name]).write.mode("overwrite").parquet(path)
         written[name] = df.sparkSession.read.parquet(path).count()
     return written
 

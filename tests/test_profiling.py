@@ -1,6 +1,8 @@
 from cartograph.operators import profiling as P
 from cartograph.operators import sketches as S
 from cartograph.plans import collection as C
+from cartograph.session import METHOD_SETTING
+from cartograph.sources.store import Store
 
 
 def test_categorical_boundary_and_nulls(spark):
@@ -57,3 +59,17 @@ def test_only_columns_with_capitals_are_counted_again_for_sketches(spark, monkey
     assert {r["column_name"] for r in compared[0].collect()} == {"name", "note"}
     sketches, plain = C.sketches(cp.value_counts), S.build_sketches(C.lower_sets(cp.value_counts))
     assert sketches.exceptAll(plain).count() == 0 and plain.exceptAll(sketches).count() == 0
+
+
+def test_normalized_copies_are_written_by_compiled_methods(spark, tmp_path, monkeypatch):
+    seen, normalized = [], P.normalized_table
+
+    def watched(*args):
+        seen.append(int(spark.conf.get(METHOD_SETTING)))
+        return normalized(*args)
+
+    monkeypatch.setattr(P, "normalized_table", watched)
+    before = spark.conf.get(METHOD_SETTING)
+    rows = spark.createDataFrame([("2024-05-06",), ("7/8/2024",)], "day string")
+    written = C.write_normalized({"t": rows}, [P.Derived("t", "day__date", "day", "date", "string")], Store(spark, str(tmp_path)))
+    assert written == {"t": 2} and seen == [8000] and spark.conf.get(METHOD_SETTING) == before
